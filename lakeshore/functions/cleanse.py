@@ -139,4 +139,7 @@ def repair_unit_price(amount: Column | str, qty: Column | str, price: Column | s
 
 def whole_years_between(start: Column | str, end: Column) -> Column:
     """Completed years from ``start`` to ``end`` (an age in years)."""
-    return F.floor(F.months_between(end, _col(start)) / F.lit(12)).cast("int")
+    start = _col(start)
+    not_yet = (F.month(end) < F.month(start)) | (
+        (F.month(end) == F.month(start)) & (F.dayofmonth(end) < F.dayofmonth(start)))
+    return (F.year(end) - F.year(start) - F.when(not_yet, 1).otherwise(0)).cast("int")

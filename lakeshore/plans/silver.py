@@ -154,20 +154,26 @@ OUTPUT_COLUMNS = {
 }
 
 
-def cleaned_rows(bronze: DataFrame, spec: SilverSpec, today: dt.date = TODAY) -> DataFrame:
+def cleaned_rows(bronze: DataFrame, spec: SilverSpec, today: dt.date = TODAY,
+                 raw: tuple[str, ...] = ()) -> DataFrame:
     """Keyed change rows with cleaned columns, plus ``_op``, ``_sync_id``, ``_extracted_at``.
 
-    The key filter runs first so it sits directly on the scan.
+    The key filter runs first so it sits directly on the scan. ``raw`` keeps
+    source columns alongside, prefixed ``raw_``.
     """
     cleaned = spec.clean(today)
     return (bronze.where(spec.has_key())
-            .select(*[c.alias(n) for n, c in cleaned.items()], OP, SYNC, TS))
+            .select(*[c.alias(n) for n, c in cleaned.items()],
+                    *[F.col(c).alias(f"raw_{c}") for c in raw], OP, SYNC, TS))
 
 
-def current_rows(rows: DataFrame, spec: SilverSpec, also: dict[str, Column] | None = None
-                 ) -> DataFrame:
-    """One row per key: the winning cleaned row (see module docstring)."""
-    payload = [c for c in spec.columns if c not in spec.keys] + [TS]
+def current_rows(rows: DataFrame, spec: SilverSpec, also: dict[str, Column] | None = None,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per key: the winning cleaned row (see module docstring).
+
+    ``carry`` names further columns of the winning row to keep.
+    """
+    payload = [c for c in spec.columns if c not in spec.keys] + [TS] + list(carry)
     if spec.name == "silver_product_info":
         payload = payload + ["_raw_key"]
     if spec.preference is None:

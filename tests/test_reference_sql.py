@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lakeshore.plans import gold, silver
+from lakeshore.plans import analytics, gold, silver
 from lakeshore.plans.reference_sql import reference_sql
 
 from helpers import assert_same
@@ -20,6 +20,14 @@ JOBS = {
     "dim_products": gold.dim_products_job,
     "fact_orders": gold.fact_orders_job,
 }
+JOBS.update({name: getattr(analytics, name) for name in [
+    "revenue_by_country_category", "monthly_revenue_by_product_line", "customer_lifetime_value",
+    "top_products_per_category", "shipping_lag_by_month", "customer_cohort_retention",
+    "revenue_by_demographics", "repeat_purchase_by_country", "basket_pairs",
+    "top_customers_by_lines", "daily_revenue_rolling", "stale_open_orders", "orphan_facts",
+    "products_without_category", "duplicate_current_products", "customer_source_coverage",
+    "erp_orphan_keys", "gender_source_conflicts", "sales_repair_audit",
+    "sales_product_version_at_order_date", "product_margin_by_category"]})
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
