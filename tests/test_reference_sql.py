@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lakeshore.plans import analytics, gold, silver
+from lakeshore.plans import analytics, gold, monitoring, quality, silver
 from lakeshore.plans.reference_sql import reference_sql
 
 from helpers import assert_same
@@ -28,6 +28,13 @@ JOBS.update({name: getattr(analytics, name) for name in [
     "products_without_category", "duplicate_current_products", "customer_source_coverage",
     "erp_orphan_keys", "gender_source_conflicts", "sales_repair_audit",
     "sales_product_version_at_order_date", "product_margin_by_category"]})
+JOBS.update({name: getattr(monitoring, name) for name in [
+    "bronze_column_profile", "change_volume_by_sync", "high_water_marks", "late_rows_quarantine",
+    "key_rejects_quarantine", "customer_id_collisions", "invalid_sales_dates",
+    "deleted_keys_report", "customer_info_current", "sales_info_current"]})
+JOBS.update({name: getattr(quality, name) for name in [
+    "quality_not_null", "quality_unique", "quality_accepted_values", "quality_relationships",
+    "quality_suite"]})
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
