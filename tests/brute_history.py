@@ -53,3 +53,36 @@ def brute_snapshot(source_dir: str, runs: int = 91) -> list[dict]:
 
 def dim_counts(source_dir: str, runs: int = 91) -> dict[int, int]:
     return {d: len(dim) for d, dim in dims_by_run(source_dir, runs)}
+
+
+def brute_change_time_history(source_dir: str) -> list[dict]:
+    """Versions in change time: rebuild the tracked columns after every instant."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in BRONZE_TABLES:
+        con.execute(f"CREATE TABLE raw_{t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
+    instants = con.execute(
+        "SELECT DISTINCT _extracted_at, epoch_us(_extracted_at) FROM (SELECT _extracted_at "
+        "FROM raw_customer_info UNION ALL SELECT _extracted_at FROM raw_erp_loc_a101) "
+        "ORDER BY 1").fetchall()
+    sql = reference_sql("dim_customers")
+    state: dict[int, tuple] = {}
+    out: list[dict] = []
+    for t, micros in instants:
+        for name in BRONZE_TABLES:
+            # One delivery holding every row seen so far: no row counts as late.
+            con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * REPLACE (1 AS _sync_id) "
+                        f"FROM raw_{name} WHERE epoch_us(_extracted_at) <= {micros}")
+        rows = con.execute(f"SELECT customer_id, {', '.join(TRACKED)} FROM ({sql}) "
+                           "WHERE customer_id IS NOT NULL").fetchall()
+        now = {r[0]: tuple(r[1:]) for r in rows}
+        for cid, vals in list(state.items()):
+            if now.get(cid) != vals:
+                out[-1 - [o["customer_id"] for o in reversed(out)].index(cid)]["valid_to"] = t
+                del state[cid]
+        for cid, vals in now.items():
+            if cid not in state:
+                state[cid] = vals
+                out.append({"customer_id": cid, **dict(zip(TRACKED, vals)),
+                            "valid_from": t, "valid_to": None})
+    return out

@@ -83,3 +83,48 @@ def test_snapshot_rejects_bad_runs(spark):
         H.extend_snapshot(hist, dim, dt.datetime(2024, 1, 1, tzinfo=UTC))
     with pytest.raises(H.SnapshotError):
         H.extend_snapshot(hist, dim.unionByName(dim), dt.datetime(2024, 1, 3, tzinfo=UTC))
+
+
+def test_change_time_history_equals_replayed_instants(spark, sf_small):
+    from brute_history import brute_change_time_history
+
+    cols = ["customer_id", *H.TRACKED, "valid_from", "valid_to"]
+    expected = _canon_rows(brute_change_time_history(sf_small), cols)
+    got = spark_rows(H.customer_history_by_change_time(spark, sf_small).select(*cols))
+    assert got == expected, (list((expected - got).items())[:3], list((got - expected).items())[:3])
+
+
+def test_history_reports_follow_snapshot(spark, sf_mid, backfill):
+    """Reports over the history agree with direct computations on the brute-force rows."""
+    rows = brute_snapshot(sf_mid)
+    as_of = dt.datetime(2024, 2, 15, 12, 0)
+    exp_as_of = Counter(r["customer_id"] for r in rows if r["valid_from"] <= as_of
+                        and (r["valid_to"] is None or as_of < r["valid_to"]))
+    got_as_of = Counter(r.customer_id for r in H.customers_as_of(spark, sf_mid).collect())
+    assert got_as_of == exp_as_of
+
+    by_id: dict[int, list[dict]] = {}
+    for r in rows:
+        by_id.setdefault(r["customer_id"], []).append(r)
+    moves = Counter()
+    for cid, vs in by_id.items():
+        vs.sort(key=lambda r: r["valid_from"])
+        for a, b in zip(vs, vs[1:]):
+            if a["customer_country"] != b["customer_country"]:
+                moves[(cid, a["customer_country"], b["customer_country"], b["valid_from"])] += 1
+    got_moves = Counter((r.customer_id, r.from_country, r.to_country,
+                         r.changed_at.replace(tzinfo=None))
+                        for r in H.customer_country_moves(spark, sf_mid).collect())
+    assert got_moves == moves
+
+    opened, closed = Counter(r["valid_from"] for r in rows), Counter(
+        r["valid_to"] for r in rows if r["valid_to"] is not None)
+    exp_runs = {t: (opened.get(t, 0), closed.get(t, 0)) for t in set(opened) | set(closed)}
+    got_runs = {r.run_ts.replace(tzinfo=None): (r.opened, r.closed)
+                for r in H.snapshot_run_changes(spark, sf_mid).collect()}
+    assert got_runs == exp_runs
+
+    latest = sorted(rows, key=lambda r: (-r["valid_from"].timestamp(), r["customer_id"]))[:5]
+    got_latest = [(r.customer_id, r.valid_from.replace(tzinfo=None))
+                  for r in H.snapshot_latest_versions(spark, sf_mid).collect()]
+    assert sorted(got_latest) == sorted((r["customer_id"], r["valid_from"]) for r in latest)
