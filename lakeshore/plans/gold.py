@@ -7,14 +7,15 @@ dimensions.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.cleanse import full_name
 from lakeshore.functions.keys import id_bucket, surrogate_key
-from lakeshore.plans.silver import all_silver
+from lakeshore.plans.silver import SPECS, silver_from_source
 
 DIM_CUSTOMER_COLUMNS = [
     "customer_key", "customer_id", "customer_number", "customer_firstname",
@@ -124,27 +125,56 @@ def fact_orders(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
     return keyed.select(*FACT_COLUMNS)
 
 
-@dataclass
+class LazyTables(Mapping):
+    """Tables built on first access, so a job only plans what it reads."""
+
+    def __init__(self, names: list[str], build: Callable[[str], DataFrame]):
+        self._names, self._build, self._done = names, build, {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._done:
+            self._done[name] = self._build(name)
+        return self._done[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
 class Star:
-    """The three gold tables, plus the silver tables they came from."""
+    """The three gold tables over a set of silver tables, built on demand."""
+
+    def __init__(self, silver: Mapping[str, DataFrame]):
+        self.silver = silver
+
+    @cached_property
+    def dim_customers(self) -> DataFrame:
+        s = self.silver
+        return dim_customers(s["silver_customer_info"], s["silver_erp_loc_a101"],
+                             s["silver_erp_cust_az12"])
+
+    @cached_property
+    def dim_products(self) -> DataFrame:
+        s = self.silver
+        return dim_products(s["silver_product_info"], s["silver_erp_px_cat_g1v2"])
 
-    silver: dict[str, DataFrame]
-    dim_customers: DataFrame
-    dim_products: DataFrame
-    fact_orders: DataFrame
+    @cached_property
+    def fact_orders(self) -> DataFrame:
+        return fact_orders(self.silver["silver_sales_info"], self.dim_customers,
+                           self.dim_products)
 
 
-def build_star(silver: dict[str, DataFrame]) -> Star:
-    dc = dim_customers(silver["silver_customer_info"], silver["silver_erp_loc_a101"],
-                       silver["silver_erp_cust_az12"])
-    dp = dim_products(silver["silver_product_info"], silver["silver_erp_px_cat_g1v2"])
-    fo = fact_orders(silver["silver_sales_info"], dc, dp)
-    return Star(silver, dc, dp, fo)
+def build_star(silver: Mapping[str, DataFrame]) -> Star:
+    return Star(silver)
 
 
 def star_from_source(spark: SparkSession, source_dir: str) -> Star:
     """The star schema as the daily refresh leaves it after the last sync."""
-    return build_star(all_silver(spark, source_dir))
+    return Star(LazyTables(list(SPECS), lambda n: silver_from_source(spark, source_dir, n)))
 
 
 def dim_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
