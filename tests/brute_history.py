@@ -86,3 +86,49 @@ def brute_change_time_history(source_dir: str) -> list[dict]:
                 out.append({"customer_id": cid, **dict(zip(TRACKED, vals)),
                             "valid_from": t, "valid_to": None})
     return out
+
+
+SILVER = ["silver_customer_info", "silver_product_info", "silver_sales_info",
+          "silver_erp_cust_az12", "silver_erp_loc_a101", "silver_erp_px_cat_g1v2"]
+SILVER_KEYS = {"silver_customer_info": ["cst_id"], "silver_product_info": ["prd_id"],
+               "silver_sales_info": ["sales_order_id", "sales_prd_key"],
+               "silver_erp_cust_az12": ["cst_id"], "silver_erp_loc_a101": ["cid"],
+               "silver_erp_px_cat_g1v2": ["id"]}
+
+
+def replay_tables(source_dir: str, runs: int = 91):
+    """Yield ``(run, {table: rows})`` for the silver and gold tables after each run."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in BRONZE_TABLES:
+        con.execute(f"CREATE TABLE raw_{t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
+    for d in range(runs):
+        for t in BRONZE_TABLES:
+            bound = FIRST_SYNC[SOURCE_SYSTEM[t]] + 2 * d
+            con.execute(f"CREATE OR REPLACE VIEW {t} AS SELECT * FROM raw_{t} WHERE _sync_id <= {bound}")
+        out = {}
+        for name in SILVER + ["dim_customers", "dim_products", "fact_orders"]:
+            cur = con.execute(reference_sql(name))
+            cols = [c[0] for c in cur.description]
+            out[name] = [dict(zip(cols, r)) for r in cur.fetchall()]
+        yield d, out
+
+
+def replay_counts_and_deltas(source_dir: str, runs: int = 91):
+    counts, deltas = {}, {}
+    previous = {name: {} for name in SILVER}
+    for d, tables in replay_tables(source_dir, runs):
+        for name, rows in tables.items():
+            counts[(d, name)] = len(rows)
+        for name in SILVER:
+            keys = SILVER_KEYS[name]
+            now = {tuple(r[k] for k in keys): tuple((c, v) for c, v in r.items()
+                                                    if c != "dwh_create_date")
+                   for r in tables[name]}
+            old = previous[name]
+            deltas[(d, name)] = (
+                sum(1 for k in now if k not in old),
+                sum(1 for k in now if k in old and now[k] != old[k]),
+                sum(1 for k in old if k not in now))
+            previous[name] = now
+    return counts, deltas
