@@ -69,12 +69,14 @@ class Warehouse:
     spark: SparkSession
     root: str
     schedule: RunSchedule = DEFAULT_SCHEDULE
-    layers: dict[str, str] = field(default_factory=lambda: {
-        "bronze": "bronze", "silver": "silver", "gold": "gold"})
+    prefix: str = ""
+    layers: dict[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         prepare(self.spark)
         self.root = self.root.rstrip("/")
+        for layer in ("bronze", "silver", "gold"):
+            self.layers.setdefault(layer, f"{self.prefix}{layer}")
         for layer, db in self.layers.items():
             ensure_database(self.spark, db, f"{self.root}/{layer}")
 

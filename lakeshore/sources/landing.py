@@ -15,7 +15,13 @@ from pyspark.sql import types as T
 
 from lakeshore.schemas import BRONZE_SCHEMAS
 from lakeshore.session import prepare
-from lakeshore.sources.tables import ensure_database, list_files
+from lakeshore.sources.tables import ensure_database, list_files, table_location
+
+
+def qualify_path(path: str) -> str:
+    path = path.rstrip("/")
+    return path if "://" in path or path.startswith("file:") else f"file:{path}"
+
 
 PARTITIONS = ["extracted_date", "_sync_id"]
 
@@ -40,14 +46,25 @@ def landed_schema(table: str) -> T.StructType:
 
 
 def register_bronze(spark: SparkSession, table: str, path: str, layer: str = "bronze",
-                    layer_location: str | None = None) -> str:
+                    layer_location: str | None = None, streamed: bool = False) -> str:
     """Register a landed folder as an external table and refresh its partitions.
 
     Nothing is copied. Call again after new syncs land so their partitions
-    become visible. Returns the qualified table name.
+    become visible. A folder written by a streaming file sink (``streamed``) is
+    registered without a partition list, so reads go through the sink's commit
+    log and see only committed files. Returns the qualified table name.
     """
     ensure_database(spark, layer, layer_location)
     name = f"`{layer}`.`{table}`"
+    if spark.catalog.tableExists(f"{layer}.{table}") and \
+            table_location(spark, name).rstrip("/") != qualify_path(path):
+        # Partitions remember their own folders, so a moved table is registered afresh.
+        spark.sql(f"DROP TABLE {name}")
+    if streamed:
+        if not spark.catalog.tableExists(f"{layer}.{table}"):
+            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+        return name
     if not spark.catalog.tableExists(f"{layer}.{table}"):
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
                          for f in landed_schema(table).fields)
@@ -59,8 +76,9 @@ def register_bronze(spark: SparkSession, table: str, path: str, layer: str = "br
 
 
 def read_landed(spark: SparkSession, qualified: str, table: str) -> DataFrame:
-    """A registered bronze table in the column order of its declared schema."""
-    return spark.table(qualified).select(*BRONZE_SCHEMAS[table].fieldNames())
+    """A registered bronze table with the columns and types of its declared schema."""
+    return spark.table(qualified).select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in BRONZE_SCHEMAS[table].fields])
 
 
 def landing_summary(df: DataFrame, table: str) -> DataFrame:
