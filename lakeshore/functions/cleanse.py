@@ -110,10 +110,19 @@ def number_or_default(c: Column | str, default: int = 0) -> Column:
 
 
 def int_to_date(c: Column | str) -> Column:
-    """A ``yyyyMMdd`` number with exactly eight digits that is a calendar date."""
+    """A ``yyyyMMdd`` number with exactly eight digits that is a calendar date.
+
+    Built from integer arithmetic rather than text parsing; the month is
+    checked before the day so ``make_date`` only sees valid months.
+    """
     c = _col(c)
-    return F.when((c >= F.lit(10_000_000)) & (c <= F.lit(99_999_999)),
-                  F.try_to_date(c.cast("string"), "yyyyMMdd"))
+    y = F.floor(c / 10_000).cast("int")
+    m = (F.floor(c / 100) % 100).cast("int")
+    d = (c % 100).cast("int")
+    month_end = F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
+    eight_digits = (c >= F.lit(10_000_000)) & (c <= F.lit(99_999_999))
+    return F.when(eight_digits & (m >= 1) & (m <= 12),
+                  F.when((d >= 1) & (d <= month_end), F.make_date(y, m, d)))
 
 
 def null_if_not_before(c: Column | str, today: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators.quality import (Check, check_accepted_values, check_relationship,
                                          check_unique, null_counts, run_checks)
-from lakeshore.plans.gold import Star, star_from_source
+from lakeshore.plans.gold import Star, fact_orders, star_from_source
 from lakeshore.sources.tables import stage
 
 NOT_NULL = [
@@ -112,11 +112,27 @@ def quality_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     return relationships_report(star_tables(star_from_source(spark, source_dir)))
 
 
+def written_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The silver and gold tables, written in dependency order and read back.
+
+    Gold is built from the written silver tables and the fact from the written
+    dimensions, so no table is computed twice.
+    """
+    source = star_from_source(spark, source_dir)
+    silver = {n: stage(spark, source.silver[n], f"checked-{n}") for n in source.silver}
+    star = Star(silver)
+    dc = stage(spark, star.dim_customers, "checked-dim_customers")
+    dp = stage(spark, star.dim_products, "checked-dim_products")
+    fo = stage(spark, fact_orders(silver["silver_sales_info"], dc, dp), "checked-fact_orders")
+    return {**silver, "dim_customers": dc, "dim_products": dp, "fact_orders": fo}
+
+
 def quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All 25 declared checks, one report row each, written as the check report.
+    """All 25 declared checks over the written tables, one report row each,
+    written as the check report.
 
     The refresh calls :func:`lakeshore.operators.quality.raise_on_failures` on
     the written report to stop the run when a check fails.
     """
-    report = run_checks(star_tables(star_from_source(spark, source_dir)), SUITE)
+    report = run_checks(written_tables(spark, source_dir), SUITE)
     return stage(spark, report, "check-report")

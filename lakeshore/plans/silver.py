@@ -25,7 +25,7 @@ from lakeshore.functions import cleanse as C
 from lakeshore.operators.changes import (OP, SYNC, TS, best_after_last_delete, latest_per_key,
                                          not_late)
 from lakeshore.plans.schedule import DEFAULT_SCHEDULE, TODAY, RunSchedule
-from lakeshore.sources.bronze import read_bronze
+from lakeshore.sources.bronze import read_bronze, spread
 
 
 @dataclass(frozen=True)
@@ -162,7 +162,7 @@ def cleaned_rows(bronze: DataFrame, spec: SilverSpec, today: dt.date = TODAY,
     source columns alongside, prefixed ``raw_``.
     """
     cleaned = spec.clean(today)
-    return (bronze.where(spec.has_key())
+    return (spread(bronze.where(spec.has_key()))
             .select(*[c.alias(n) for n, c in cleaned.items()],
                     *[F.col(c).alias(f"raw_{c}") for c in raw], OP, SYNC, TS))
 

@@ -30,9 +30,12 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def build_session(app_name: str = "lakeshore", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create or reuse a session with the job settings (for scripts and tests)."""
     builder = SparkSession.builder.appName(app_name)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if master:
         builder = builder.master(master)
     for key, value in JOB_CONF.items():

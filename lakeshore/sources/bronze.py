@@ -13,6 +13,20 @@ def bronze_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields far fewer splits than the cluster has cores.
+
+    A table stored as one large row group is read by a single task; a
+    round-robin repartition lets the cleaning and the map-side combine of the
+    following aggregations use every core. Scans with enough splits are left
+    alone, so this never adds a shuffle to a large, well-split table.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_bronze(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Scan one bronze change table with its declared schema.
 
