@@ -5,6 +5,11 @@ Here rows are grouped into buckets by columns that never decrease along the
 sort order (a date, an id range, a text prefix). The bucket sizes form a small
 table whose running sum gives each bucket's offset; rows are then numbered
 inside their bucket in parallel. The result equals the global row number.
+
+With two or more bucket columns the running sum is itself split: totals per
+first-level bucket (one row per date, say) are summed in order, and the
+offsets of the finer buckets inside each first-level bucket are summed in
+parallel, so no task ever holds the whole bucket table.
 """
 
 from __future__ import annotations
@@ -33,9 +38,7 @@ def surrogate_key(df: DataFrame, order_by: Sequence[Column | str], name: str,
     staged = df.withColumns({n: b for n, b in zip(bnames, buckets)})
     group = [*partition_by, *bnames]
     sizes = staged.groupBy(*group).agg(F.count(F.lit(1)).alias("_bn"))
-    before = (Window.partitionBy(*partition_by).orderBy(*[_asc(b) for b in bnames])
-              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.select(*group, F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off"))
+    offsets = bucket_offsets(sizes, list(partition_by), bnames)
     cond = [staged[c].eqNullSafe(offsets[c]) for c in group]
     joined = staged.join(offsets, on=cond, how="inner").select(
         staged["*"], offsets["_off"])
@@ -44,6 +47,28 @@ def surrogate_key(df: DataFrame, order_by: Sequence[Column | str], name: str,
             .drop("_off", *bnames))
 
 
+def bucket_offsets(sizes: DataFrame, partition_by: list[str], bnames: list[str]) -> DataFrame:
+    """Rows before each bucket (exclusive running sum of ``_bn`` in bucket order)."""
+    def running(df: DataFrame, part: list[str], order: list[str], value: str) -> Column:
+        w = (Window.partitionBy(*part).orderBy(*[_asc(b) for b in order])
+             .rowsBetween(Window.unboundedPreceding, -1))
+        return F.coalesce(F.sum(value).over(w), F.lit(0))
+
+    if len(bnames) == 1:
+        return sizes.select(*partition_by, *bnames,
+                            running(sizes, partition_by, bnames, "_bn").alias("_off"))
+    top, rest = bnames[0], bnames[1:]
+    totals = sizes.groupBy(*partition_by, top).agg(F.sum("_bn").alias("_tn"))
+    top_off = totals.select(*partition_by, top,
+                            running(totals, partition_by, [top], "_tn").alias("_top_off"))
+    inner = sizes.select(*partition_by, *bnames,
+                         running(sizes, [*partition_by, top], rest, "_bn").alias("_in_off"))
+    cond = [inner[c].eqNullSafe(top_off[c]) for c in [*partition_by, top]]
+    return inner.join(top_off, cond, "inner").select(
+        *[inner[c] for c in [*partition_by, *bnames]],
+        (inner["_in_off"] + top_off["_top_off"]).alias("_off"))
+
+
 def id_bucket(c: Column | str, width: int = 4096) -> Column:
     """Order-preserving bucket of an integer id: ``floor(id / width)``."""
     c = F.col(c) if isinstance(c, str) else c
