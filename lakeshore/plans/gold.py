@@ -146,24 +146,36 @@ class LazyTables(Mapping):
 
 
 class Star:
-    """The three gold tables over a set of silver tables, built on demand."""
+    """The three gold tables over a set of silver tables, built on demand.
 
-    def __init__(self, silver: Mapping[str, DataFrame]):
+    ``gold`` may supply already materialized gold tables (for example those a
+    warehouse published), which are then read instead of rebuilt.
+    """
+
+    def __init__(self, silver: Mapping[str, DataFrame],
+                 gold: Mapping[str, DataFrame] | None = None):
         self.silver = silver
+        self.gold = dict(gold or {})
 
     @cached_property
     def dim_customers(self) -> DataFrame:
+        if "dim_customers" in self.gold:
+            return self.gold["dim_customers"]
         s = self.silver
         return dim_customers(s["silver_customer_info"], s["silver_erp_loc_a101"],
                              s["silver_erp_cust_az12"])
 
     @cached_property
     def dim_products(self) -> DataFrame:
+        if "dim_products" in self.gold:
+            return self.gold["dim_products"]
         s = self.silver
         return dim_products(s["silver_product_info"], s["silver_erp_px_cat_g1v2"])
 
     @cached_property
     def fact_orders(self) -> DataFrame:
+        if "fact_orders" in self.gold:
+            return self.gold["fact_orders"]
         return fact_orders(self.silver["silver_sales_info"], self.dim_customers,
                            self.dim_products)
 
@@ -172,8 +184,15 @@ def build_star(silver: Mapping[str, DataFrame]) -> Star:
     return Star(silver)
 
 
-def star_from_source(spark: SparkSession, source_dir: str) -> Star:
-    """The star schema as the daily refresh leaves it after the last sync."""
+def star_from_source(spark: SparkSession, source_dir: "str | Star") -> Star:
+    """The star schema as the daily refresh leaves it after the last sync.
+
+    Reports accept either a folder of raw change tables, from which the star is
+    derived, or a :class:`Star` that is used as it is (for example the tables
+    a warehouse published).
+    """
+    if isinstance(source_dir, Star):
+        return source_dir
     return Star(LazyTables(list(SPECS), lambda n: silver_from_source(spark, source_dir, n)))
 
 

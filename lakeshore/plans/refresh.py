@@ -327,6 +327,12 @@ def refresh(spark: SparkSession, root: str, source_dir: str, run: int,
     return result
 
 
+def warehouse_star(wh: Warehouse) -> Star:
+    """The published silver and gold tables of a warehouse, for reports."""
+    return Star({n: silver_table(wh, n) for n in SPECS},
+                {g: wh.read("gold", g) for g in GOLD})
+
+
 def table_counts(wh: Warehouse) -> dict[str, int]:
     """Row counts of the silver, gold and history tables as stored now."""
     counts = {n: wh.read("silver", n).count() for n in SPECS}

@@ -73,3 +73,32 @@ def test_incremental_merges_equal_one_pass_build(spark, sf_small, tmp_path, name
         hwm, last = max(hwm, agg["h"].astimezone(dt.timezone.utc)), agg["s"]
     expected = spark_rows(build_silver(bronze, spec).select(*OUTPUT_COLUMNS[name]))
     assert spark_rows(table.select(*OUTPUT_COLUMNS[name])) == expected
+
+
+def test_refresh_runs_match_backfill_counts(spark, sf_small, tmp_path):
+    """The run-by-run pipeline leaves the tables the one-pass backfill predicts."""
+    from lakeshore.operators.quality import DataQualityError
+    from lakeshore.plans import analytics
+    from lakeshore.plans.refresh import Warehouse, refresh, table_counts, warehouse_star
+
+    root = str(tmp_path / "wh")
+    counts = {}
+    for d in range(3):
+        try:
+            refresh(spark, root, sf_small, d)
+        except DataQualityError:
+            pass
+        wh = Warehouse(spark, root)
+        counts.update({(d, t): n for t, n in table_counts(wh).items()})
+    # A rerun of the last run changes nothing.
+    before = table_counts(Warehouse(spark, root))
+    try:
+        refresh(spark, root, sf_small, 2)
+    except DataQualityError:
+        pass
+    assert table_counts(Warehouse(spark, root)) == before
+    expected = {(_run(r.run_ts), r.table_name): r.rows
+                for r in B.daily_refresh(spark, sf_small).collect() if _run(r.run_ts) < 3}
+    assert counts == expected
+    star = warehouse_star(Warehouse(spark, root))
+    assert analytics.revenue_by_country_category(spark, star).count() > 0

@@ -40,3 +40,9 @@ JOBS.update({name: getattr(quality, name) for name in [
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_reference(spark, sf_mid, name):
     assert_same(JOBS[name](spark, sf_mid), reference_sql(name), sf_mid)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_on_odd_rows(spark, odd_dir, name):
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    assert_same(JOBS[name](spark, odd_dir), reference_sql(name), odd_dir)
