@@ -19,6 +19,7 @@ key groups.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -52,6 +53,25 @@ def _utc(ts: dt.datetime | None) -> dt.datetime | None:
     return ts.astimezone(dt.timezone.utc)
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def _subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path`` (none if it does not exist)."""
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
+
 def _key_cond(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
@@ -61,7 +81,8 @@ class Warehouse:
     """Folders and catalog entries of one warehouse root.
 
     ``root/bronze/<table>`` holds landed changes; every silver, gold and
-    history table version is a new folder ``root/<layer>/<table>/r<run>-<id>``
+    history table version is a new folder
+    ``root/<layer>/<table>/v<write time>-r<run>-<id>``
     and the catalog entry is moved to it once written. ``root/state`` keeps,
     per silver table, the high-water mark and last loaded sync.
     """
@@ -79,6 +100,28 @@ class Warehouse:
             self.layers.setdefault(layer, f"{self.prefix}{layer}")
         for layer, db in self.layers.items():
             ensure_database(self.spark, db, f"{self.root}/{layer}")
+        self.attach()
+
+    def attach(self) -> None:
+        """Point the catalog at this root's newest committed table versions.
+
+        The session catalog lives in memory, so a new application (or another
+        warehouse in the same session) registers what the folders hold: for
+        each table the newest version folder with a ``_SUCCESS`` marker, and
+        every landed bronze folder.
+        """
+        for table in _subfolders(self.spark, f"{self.root}/bronze"):
+            if table in BRONZE_TABLES:
+                register_bronze(self.spark, table, self.bronze_path(table),
+                                self.layers["bronze"], f"{self.root}/bronze")
+        for layer in ("silver", "gold"):
+            for table in _subfolders(self.spark, f"{self.root}/{layer}"):
+                base = f"{self.root}/{layer}/{table}"
+                done = [v for v in _subfolders(self.spark, base)
+                        if v.startswith("v") and _exists(self.spark, f"{base}/{v}/_SUCCESS")]
+                if done:
+                    register_external(self.spark, self.qualified(layer, table),
+                                      f"{base}/{max(done)}")
 
     def bronze_path(self, table: str) -> str:
         return f"{self.root}/bronze/{table}"
@@ -97,7 +140,8 @@ class Warehouse:
 
     def publish(self, layer: str, table: str, df: DataFrame, run: int) -> DataFrame:
         """Write a new version of a table and point the catalog at it."""
-        path = f"{self.root}/{layer}/{table}/r{run:05d}-{uuid.uuid4().hex[:8]}"
+        stamp = time.time_ns() // 1000
+        path = f"{self.root}/{layer}/{table}/v{stamp:017d}-r{run:05d}-{uuid.uuid4().hex[:8]}"
         write_parquet(df, path)
         register_external(self.spark, self.qualified(layer, table), path)
         return self.read(layer, table)
