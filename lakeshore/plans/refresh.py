@@ -39,8 +39,9 @@ from lakeshore.plans.silver import (OUTPUT_COLUMNS, SPECS, SilverSpec, build_sil
 from lakeshore.schemas import BRONZE_TABLES, SILVER_OF, SNAPSHOT_TABLE, SOURCE_SYSTEM
 from lakeshore.session import prepare
 from lakeshore.sources.bronze import read_bronze
-from lakeshore.sources.landing import land_changes, read_landed, register_bronze
-from lakeshore.sources.tables import ensure_database, register_external, write_parquet
+from lakeshore.sources.landing import land_changes, qualify_path, read_landed, register_bronze
+from lakeshore.sources.tables import (ensure_database, register_external, table_location,
+                                      write_parquet)
 
 STEPS = ("land", "silver", "gold", "snapshot", "checks")
 GOLD = ("dim_customers", "dim_products", "fact_orders")
@@ -108,8 +109,15 @@ class Warehouse:
         The session catalog lives in memory, so a new application (or another
         warehouse in the same session) registers what the folders hold: for
         each table the newest version folder with a ``_SUCCESS`` marker, and
-        every landed bronze folder.
+        every landed bronze folder. Entries that point outside this root are
+        removed from the catalog (their files are left alone).
         """
+        mine = qualify_path(self.root) + "/"
+        for db in self.layers.values():
+            for t in self.spark.catalog.listTables(db):
+                name = f"`{db}`.`{t.name}`"
+                if not (table_location(self.spark, name) or "").startswith(mine):
+                    self.spark.sql(f"DROP TABLE {name}")
         for table in _subfolders(self.spark, f"{self.root}/bronze"):
             if table in BRONZE_TABLES:
                 register_bronze(self.spark, table, self.bronze_path(table),
@@ -359,8 +367,12 @@ def refresh(spark: SparkSession, root: str, source_dir: str, run: int,
                 result.changed[name] = load_silver(wh, name, run, state, full_refresh)
             wh.save_state(state, run)
         elif step == "gold":
+            if _unchanged(wh, result):
+                continue
             rebuild_gold(wh, run)
         elif step == "snapshot":
+            if _unchanged(wh, result) and wh.exists("gold", SNAPSHOT_TABLE):
+                continue
             extend_history(wh, run)
         elif step == "checks":
             try:
@@ -377,6 +389,13 @@ def warehouse_star(wh: Warehouse) -> Star:
                 {g: wh.read("gold", g) for g in GOLD})
 
 
+def _unchanged(wh: Warehouse, result: RunResult) -> bool:
+    """No silver table changed in this run and gold exists: gold and the
+    snapshot would come out the same, so they are left as they are."""
+    return (bool(result.changed) and not any(result.changed.values())
+            and all(wh.exists("gold", g) for g in GOLD))
+
+
 def table_counts(wh: Warehouse) -> dict[str, int]:
     """Row counts of the silver, gold and history tables as stored now."""
     counts = {n: wh.read("silver", n).count() for n in SPECS}
