@@ -30,8 +30,8 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
 def stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared folder and read it back.
 
-    Used to materialize a result once (cutting lineage) and for jobs whose
-    contract is to write a table.
+    Used to materialize a result once (cutting lineage) and for jobs that
+    publish a table as part of their work.
     """
     path = fresh_dir(spark, purpose)
     write_parquet(df, path)
