@@ -98,7 +98,7 @@ def rebuild_table(spark: SparkSession, df: DataFrame, name: str, layer: str | No
     defaults to ``silver``. Returns the new folder.
     """
     layer = (layer or "silver").strip()
-    ensure_database(spark, layer)
+    ensure_database(spark, layer, f"{root.rstrip('/')}/{layer}")
     path = f"{root.rstrip('/')}/{layer}/{name}/v-{uuid.uuid4().hex[:12]}"
     write_parquet(df, path)
     register_external(spark, f"`{layer}`.`{name}`", path)
