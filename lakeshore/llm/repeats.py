@@ -88,7 +88,7 @@ def _settled(batches: Iterator[pa.RecordBatch], read: Callable, settle: Callable
 def _anchors(docs: DataFrame, bits: int) -> DataFrame:
     """Grid blocks (by their first word) that also occur in another document."""
     def read(batch: pa.RecordBatch):
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
+        ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
         for first, data, bounds in slices(batch.column(1)):
             row, _, _, hashes = words(data, bounds)
             at, grams = ngrams(row, hashes, BLOCK)
@@ -131,7 +131,7 @@ def _repeated(anchored: DataFrame, bits: int) -> DataFrame:
     """Spans of words covered by windows that a smaller document also holds."""
     def read(batch: pa.RecordBatch):
         batch = batch.filter(pc.is_valid(batch.column(2)))
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
+        ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
         for first, data, bounds in slices(batch.column(1)):
             row, _, _, hashes = words(data, bounds)
             begin = row_ranges(row, len(bounds) - 1)
@@ -197,13 +197,14 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     not compared; rows repeated under one key aren't repeats of each other.
     """
     bits = max(6, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 2).bit_length()
-    rows = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
-    blocks = _anchors(rows.where("id is not null"), bits).groupBy("id").agg(
-        F.collect_list("first").alias("blocks"))
-    spans = _repeated(rows.join(blocks.hint("shuffle_hash"), "id", "left"), bits).groupBy("id").agg(
-        F.collect_list("first").alias("_first"), F.collect_list("last").alias("_last"))
-    spans = spans.withColumnRenamed("id", "_id")
-    marked = docs.join(spans.hint("shuffle_hash"), docs[key].cast("bigint") == spans["_id"], "left")
+    rows = docs.select(key, text)
+    blocks = _anchors(rows.where(F.col(key).isNotNull()), bits).groupBy("id").agg(
+        F.collect_list("first").alias("_blocks")).withColumnRenamed("id", "_id")
+    # Both joins shuffle the same columns in the same way, so Spark moves the texts once.
+    anchored = rows.join(blocks.hint("shuffle_hash"), rows[key] == blocks["_id"], "left").drop("_id")
+    spans = _repeated(anchored, bits).groupBy("id").agg(
+        F.collect_list("first").alias("_first"), F.collect_list("last").alias("_last")).withColumnRenamed("id", "_id")
+    marked = docs.join(spans.hint("shuffle_hash"), docs[key] == spans["_id"], "left")
     cut = marked.withColumn("_cut", _cut(F.col(text), F.col("_first"), F.col("_last")))
     return cut.withColumns({text: F.col("_cut.text"), "n_words": F.col("_cut.n_words"),
                             "n_removed": F.col("_cut.n_removed")}).drop("_id", "_first", "_last", "_cut")
