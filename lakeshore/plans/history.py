@@ -71,10 +71,8 @@ def extend_snapshot(history: DataFrame | None, current: DataFrame, run_ts: dt.da
         return cur.withColumn("valid_from", ts).withColumn("valid_to", F.lit(None).cast("timestamp"))
     if check:
         _reject_duplicates(cur, key)
-        latest = history.agg(F.max(F.greatest("valid_from", "valid_to")).alias("m")).first()["m"]
-        if latest is not None and latest.replace(tzinfo=None) > run_ts.astimezone(
-                dt.timezone.utc).replace(tzinfo=None):
-            raise SnapshotError(f"run time {run_ts} is earlier than the stored history ({latest})")
+        if not history.where(F.greatest("valid_from", "valid_to") > ts).isEmpty():
+            raise SnapshotError(f"run time {run_ts} is earlier than the stored history")
     closed = history.where(F.col("valid_to").isNotNull())
     open_ = history.where(F.col("valid_to").isNull()).alias("h")
     c = cur.alias("c")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.plans.gold import dim_customers, dim_products, fact_orders
 from lakeshore.plans.history import backfill_snapshot
-from lakeshore.plans.refresh import Warehouse
+from lakeshore.plans.refresh import Warehouse, refresh, table_counts
 from lakeshore.plans.silver import OUTPUT_COLUMNS, SPECS, build_silver
 from lakeshore.schemas import BRONZE_TABLES, SNAPSHOT_TABLE
 from lakeshore.session import fresh_dir
@@ -83,3 +84,21 @@ def catalog_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = new_warehouse(spark, "catalog")
     publish_all(wh, source_dir)
     return inventory(wh)
+
+
+#: Runs that took place in a schedule with missed days.
+RUNS_HELD = (0, 1, 5, 12, 40, 41, 90)
+
+
+def replay_runs(wh: Warehouse, source_dir: str, runs: Iterable[int]) -> DataFrame:
+    """Refresh a warehouse run by run; every table's row count after each run."""
+    rows = []
+    for run in runs:
+        result = refresh(wh.spark, wh.root, source_dir, run, wh.schedule, fail_on_checks=False, prefix=wh.prefix)
+        rows += [(result.run_ts, table, count) for table, count in table_counts(wh).items()]
+    return wh.spark.createDataFrame(rows, "run_ts timestamp, table_name string, rows bigint")
+
+
+def refresh_after_missed_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts after each run when days were missed and the next run caught up."""
+    return replay_runs(new_warehouse(spark, "missed-runs"), source_dir, RUNS_HELD)

@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators.changes import FLOOR_TS, OP, SYNC, TS
@@ -39,9 +39,9 @@ from lakeshore.plans.silver import (OUTPUT_COLUMNS, SPECS, SilverSpec, build_sil
 from lakeshore.schemas import BRONZE_TABLES, SILVER_OF, SNAPSHOT_TABLE, SOURCE_SYSTEM
 from lakeshore.session import prepare
 from lakeshore.sources.bronze import read_bronze
-from lakeshore.sources.landing import land_changes, qualify_path, read_landed, register_bronze
-from lakeshore.sources.tables import (ensure_database, register_external, table_location,
-                                      write_parquet)
+from lakeshore.sources.landing import land_changes, read_landed, register_bronze
+from lakeshore.sources.tables import (drop_registered, ensure_database, is_registered, qualify_path,
+                                      register_external, table_location, write_parquet)
 
 STEPS = ("land", "silver", "gold", "snapshot", "checks")
 GOLD = ("dim_customers", "dim_products", "fact_orders")
@@ -109,15 +109,17 @@ class Warehouse:
         The session catalog lives in memory, so a new application (or another
         warehouse in the same session) registers what the folders hold: for
         each table the newest version folder with a ``_SUCCESS`` marker, and
-        every landed bronze folder. Entries that point outside this root are
-        removed from the catalog (their files are left alone).
+        every landed bronze folder. Entries that another warehouse registered
+        are removed from the catalog (their files are left alone); tables that
+        no warehouse registered stay as they are.
         """
-        mine = qualify_path(self.root) + "/"
+        mine = qualify_path(self.spark, self.root) + "/"
         for db in self.layers.values():
             for t in self.spark.catalog.listTables(db):
                 name = f"`{db}`.`{t.name}`"
-                if not (table_location(self.spark, name) or "").startswith(mine):
-                    self.spark.sql(f"DROP TABLE {name}")
+                if is_registered(self.spark, name) and \
+                        not (table_location(self.spark, name) or "").startswith(mine):
+                    drop_registered(self.spark, name)
         for table in _subfolders(self.spark, f"{self.root}/bronze"):
             if table in BRONZE_TABLES:
                 register_bronze(self.spark, table, self.bronze_path(table),
@@ -161,6 +163,21 @@ class Warehouse:
         rows = self.read("silver", "_load_state").collect()
         return {r.table_name: (_utc(r.high_water_mark), r.last_sync) for r in rows}
 
+    # what gold and the history were built from: one row per step
+    def silver_versions(self) -> str:
+        """The silver table versions as published now."""
+        return " ".join(table_location(self.spark, self.qualified("silver", n)) or "" for n in SPECS)
+
+    def built_from(self) -> dict[str, str]:
+        if not self.exists("gold", "_built_from"):
+            return {}
+        return {r.step: r.silver_versions for r in self.read("gold", "_built_from").collect()}
+
+    def mark_built(self, step: str, run: int) -> None:
+        rows = sorted((self.built_from() | {step: self.silver_versions()}).items())
+        self.publish("gold", "_built_from", self.spark.createDataFrame(
+            rows, "step string, silver_versions string"), run)
+
     def save_state(self, state: dict[str, tuple[dt.datetime, int]], run: int) -> None:
         rows = [(t, hwm, sync) for t, (hwm, sync) in sorted(state.items())]
         df = self.spark.createDataFrame(
@@ -171,20 +188,27 @@ class Warehouse:
 # ---------------------------------------------------------------- land
 
 def land_run(wh: Warehouse, source_dir: str, run: int) -> dict[str, int]:
-    """Land the syncs run ``run`` sees for the first time; returns rows landed per table."""
-    counts = {}
+    """Land every sync up to run ``run`` that silver hasn't loaded; returns rows landed per table.
+
+    Runs that were missed, or failed after landing, are caught up with: landing
+    a sync again replaces its partitions.
+    """
+    counts, state = {}, wh.state()
     for table in BRONZE_TABLES:
-        system = SOURCE_SYSTEM[table]
-        hi = wh.schedule.last_sync(system, run)
-        lo = wh.schedule.last_sync(system, run - 1) if run > 0 else None
+        hi = wh.schedule.last_sync(SOURCE_SYSTEM[table], run)
+        lo = state.get(SILVER_OF[table], (None, None))[1]
+        if lo is not None and lo >= hi:
+            counts[table] = 0
+            continue
         src = read_bronze(wh.spark, source_dir, table)
         batch = src.where(F.col(SYNC) <= hi)
         if lo is not None:
             batch = batch.where(F.col(SYNC) > lo)
-        land_changes(batch, wh.bronze_path(table))
+        landed = Observation()
+        land_changes(batch.observe(landed, F.count(F.lit(1)).alias("rows")), wh.bronze_path(table))
         register_bronze(wh.spark, table, wh.bronze_path(table), wh.layers["bronze"],
                         f"{wh.root}/bronze")
-        counts[table] = None
+        counts[table] = landed.get["rows"]
     return counts
 
 
@@ -347,14 +371,16 @@ class RunResult:
 
 def refresh(spark: SparkSession, root: str, source_dir: str, run: int,
             schedule: RunSchedule = DEFAULT_SCHEDULE, steps: Sequence[str] = STEPS,
-            full_refresh: bool = False, fail_on_checks: bool = True) -> RunResult:
+            full_refresh: bool = False, fail_on_checks: bool = True, prefix: str = "") -> RunResult:
     """Run the daily refresh ``run`` against the warehouse at ``root``.
 
     ``steps`` selects layers (in the fixed order of :data:`STEPS`). An
     exception in a step stops the later ones; a failed data check raises
-    :class:`DataQualityError` after every table is written.
+    :class:`DataQualityError` after every table is written. A run may follow
+    missed or failed ones: it loads all that is outstanding, and rebuilds gold
+    and the history whenever their silver tables have new versions.
     """
-    wh = Warehouse(spark, root, schedule)
+    wh = Warehouse(spark, root, schedule, prefix)
     result = RunResult(run, schedule.run_ts_value(run), {})
     for step in STEPS:
         if step not in steps:
@@ -365,15 +391,16 @@ def refresh(spark: SparkSession, root: str, source_dir: str, run: int,
             state = wh.state()
             for name in SPECS:
                 result.changed[name] = load_silver(wh, name, run, state, full_refresh)
-            wh.save_state(state, run)
+            if any(result.changed.values()):
+                wh.save_state(state, run)
         elif step == "gold":
-            if _unchanged(wh, result):
-                continue
-            rebuild_gold(wh, run)
+            if wh.built_from().get("gold") != wh.silver_versions():
+                rebuild_gold(wh, run)
+                wh.mark_built("gold", run)
         elif step == "snapshot":
-            if _unchanged(wh, result) and wh.exists("gold", SNAPSHOT_TABLE):
-                continue
-            extend_history(wh, run)
+            if wh.built_from().get("snapshot") != wh.silver_versions():
+                extend_history(wh, run)
+                wh.mark_built("snapshot", run)
         elif step == "checks":
             try:
                 check_tables(wh, run, fail=fail_on_checks)
@@ -389,13 +416,6 @@ def warehouse_star(wh: Warehouse) -> Star:
                 {g: wh.read("gold", g) for g in GOLD})
 
 
-def _unchanged(wh: Warehouse, result: RunResult) -> bool:
-    """No silver table changed in this run and gold exists: gold and the
-    snapshot would come out the same, so they are left as they are."""
-    return (bool(result.changed) and not any(result.changed.values())
-            and all(wh.exists("gold", g) for g in GOLD))
-
-
 def table_counts(wh: Warehouse) -> dict[str, int]:
     """Row counts of the silver, gold and history tables as stored now."""
     counts = {n: wh.read("silver", n).count() for n in SPECS}

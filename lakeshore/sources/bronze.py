@@ -13,25 +13,6 @@ def bronze_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
-SPREAD_MIN_BYTES = 4 << 20
-
-
-def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
-    """Spread a sizeable scan that yields far fewer splits than there are cores.
-
-    A table stored as one large row group is read by a single task; a
-    round-robin repartition lets the cleaning and the map-side combine of the
-    following aggregations use every core. Scans with enough splits, and
-    tables too small to gain from it (by the planner's size estimate), are
-    left alone, so this never adds a shuffle to a large, well-split table.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 >= cores:
-        return df
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(cores) if size >= min_bytes else df
-
-
 def read_bronze(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Scan one bronze change table with its declared schema.
 

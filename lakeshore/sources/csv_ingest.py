@@ -11,7 +11,7 @@ Each load drops and recreates its target table and reports the rows written.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,11 +42,15 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def ingest_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed CSV extract with every field as text; empty fields are NULL."""
+def ingest_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read a headed CSV extract with every field as text; empty fields are NULL.
+
+    Set ``multi_line`` for extracts with line breaks inside quoted fields; such a
+    file is read by one task, while others are split.
+    """
     prepare(spark)
     return (spark.read.option("header", True).option("inferSchema", False)
-            .option("multiLine", True).option("escape", '"')
+            .option("multiLine", multi_line).option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 
@@ -72,9 +76,9 @@ def coarsen_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def load_extract(spark: SparkSession, path: str, table: str, target_root: str,
-                 layer: str) -> tuple[DataFrame, int]:
+                 layer: str, multi_line: bool = False) -> tuple[DataFrame, int]:
     """Load one extract into ``layer.table``, replacing it; returns the table and rows."""
-    raw = normalize_column_names(ingest_csv(spark, path))
+    raw = normalize_column_names(ingest_csv(spark, path, multi_line))
     typed = coarsen_types(raw, infer_coarse_types(raw))
     location = f"{target_root.rstrip('/')}/{table}"
     rows = load_table(spark, typed, location)
@@ -97,10 +101,13 @@ def column_report(df: DataFrame, table: str, rows: int) -> DataFrame:
 
 
 def load_manifest(spark: SparkSession, manifest: Mapping[str, str], target_root: str,
-                  layer: str = "raw") -> DataFrame:
-    """One load per manifest entry (table name to CSV path); the column report of all."""
+                  layer: str = "raw", multi_line: Collection[str] = ()) -> DataFrame:
+    """One load per manifest entry (table name to CSV path); the column report of all.
+
+    ``multi_line`` names the tables whose extracts have line breaks inside fields.
+    """
     reports = []
     for table, path in manifest.items():
-        loaded, rows = load_extract(spark, path, table, target_root, layer)
+        loaded, rows = load_extract(spark, path, table, target_root, layer, table in multi_line)
         reports.append(column_report(loaded, table, rows))
     return reduce(lambda a, b: a.unionByName(b), reports)

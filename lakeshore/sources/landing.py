@@ -15,12 +15,8 @@ from pyspark.sql import types as T
 
 from lakeshore.schemas import BRONZE_SCHEMAS
 from lakeshore.session import prepare
-from lakeshore.sources.tables import ensure_database, list_files, table_location
-
-
-def qualify_path(path: str) -> str:
-    path = path.rstrip("/")
-    return path if "://" in path or path.startswith("file:") else f"file:{path}"
+from lakeshore.sources.tables import (REGISTERED, drop_registered, ensure_database, list_files,
+                                      qualify_path, table_location)
 
 
 PARTITIONS = ["extracted_date", "_sync_id"]
@@ -57,19 +53,21 @@ def register_bronze(spark: SparkSession, table: str, path: str, layer: str = "br
     ensure_database(spark, layer, layer_location)
     name = f"`{layer}`.`{table}`"
     if spark.catalog.tableExists(f"{layer}.{table}") and \
-            table_location(spark, name).rstrip("/") != qualify_path(path):
+            table_location(spark, name).rstrip("/") != qualify_path(spark, path):
         # Partitions remember their own folders, so a moved table is registered afresh.
-        spark.sql(f"DROP TABLE {name}")
+        drop_registered(spark, name)
     if streamed:
         if not spark.catalog.tableExists(f"{layer}.{table}"):
-            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}' "
+                      f"TBLPROPERTIES ('{REGISTERED}' = 'true')")
         spark.catalog.refreshTable(name)
         return name
     if not spark.catalog.tableExists(f"{layer}.{table}"):
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
                          for f in landed_schema(table).fields)
         spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet "
-                  f"PARTITIONED BY ({', '.join(PARTITIONS)}) LOCATION '{path}'")
+                  f"PARTITIONED BY ({', '.join(PARTITIONS)}) LOCATION '{path}' "
+                  f"TBLPROPERTIES ('{REGISTERED}' = 'true')")
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
     return name

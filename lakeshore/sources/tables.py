@@ -17,6 +17,31 @@ from pyspark.sql import functions as F
 from lakeshore.session import fresh_dir, prepare
 
 SUCCESS = "_SUCCESS"
+#: Table property of every catalog entry that this library may move or remove.
+REGISTERED = "lakeshore.registered"
+
+
+class ForeignTable(RuntimeError):
+    """A table of the wanted name exists that this library did not register."""
+
+
+def qualify_path(spark: SparkSession, path: str) -> str:
+    """The full location of a path, with its file system's scheme."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path.rstrip("/"))
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(p).toString()
+
+
+def is_registered(spark: SparkSession, name: str) -> bool:
+    return spark.sql(f"SHOW TBLPROPERTIES {name} ('{REGISTERED}')").first()["value"] == "true"
+
+
+def drop_registered(spark: SparkSession, name: str) -> None:
+    """Remove a catalog entry this library made; its files stay. Other tables are refused."""
+    if not is_registered(spark, name):
+        raise ForeignTable(f"{name} exists and was not registered by this library")
+    spark.sql(f"DROP TABLE {name}")
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
@@ -65,12 +90,15 @@ def register_external(spark: SparkSession, name: str, path: str,
     """
     prepare(spark)
     if spark.catalog.tableExists(name):
+        if not is_registered(spark, name):
+            raise ForeignTable(f"{name} exists and was not registered by this library")
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     else:
         df = spark.read.parquet(path)
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
         parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{parts} LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{parts} LOCATION '{path}' "
+                  f"TBLPROPERTIES ('{REGISTERED}' = 'true')")
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {name}")
     spark.catalog.refreshTable(name)

@@ -21,7 +21,8 @@ EXTRACT = (
 def test_manifest_load_types_and_counts(spark, tmp_path):
     path = tmp_path / "orders.csv"
     path.write_text(EXTRACT)
-    report = load_manifest(spark, {"orders": str(path)}, str(tmp_path / "raw"), "csv_test")
+    report = load_manifest(spark, {"orders": str(path)}, str(tmp_path / "raw"), "csv_test",
+                           multi_line={"orders"})
     got = {r.column_name: (r.data_type, r.rows, r.null_count) for r in report.collect()}
     assert got == {
         "order_id": ("bigint", 4, 0),
