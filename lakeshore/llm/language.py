@@ -73,6 +73,8 @@ def fit(rows: DataFrame, text: str = "text", label: str = "lang") -> LanguageMod
     """Learn from all rows with a label. The labels must be few: languages, not keys."""
     rows = rows.where(F.col(label).isNotNull()).select(F.col(text).alias("t"), F.col(label).alias("l"))
     languages = sorted(r[0] for r in rows.select("l").distinct().collect())
+    if not languages:
+        return LanguageModel([], *[np.zeros((0, 0))] * 3)
     index = {name: i for i, name in enumerate(languages)}
 
     def add(batch: pa.RecordBatch, counts: np.ndarray) -> None:
