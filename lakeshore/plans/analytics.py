@@ -16,33 +16,19 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.cleanse import whole_years_between
 from lakeshore.operators.changes import latest_per_key, not_late
-from lakeshore.plans.gold import Star, star_from_source
+from lakeshore.plans.gold import star_from_source
 from lakeshore.plans.schedule import TODAY
 from lakeshore.plans.silver import SPECS, cleaned_rows
 from lakeshore.sources.bronze import read_bronze
 
 
-def star_lines(star: Star) -> DataFrame:
-    """Fact rows with customer and product attributes; unmatched keys give NULLs."""
-    c = star.dim_customers.select(
-        F.col("customer_key").alias("_ck"), "customer_id", "customer_country",
-        "customer_gender", "customer_marital_status", "customer_birth_date")
-    p = star.dim_products.select(
-        F.col("product_key").alias("_pk"), "product_line", "product_category_name",
-        "product_name")
-    f = star.fact_orders
-    return (f.join(c, f["customer_key"] == c["_ck"], "left")
-            .join(p, f["product_key"] == p["_pk"], "left")
-            .drop("_ck", "_pk"))
-
-
 def month_of(c: Column | str) -> Column:
     return F.trunc(F.col(c) if isinstance(c, str) else c, "month")
 
 
 def revenue_by_country_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, orders and lines by customer country and product category."""
-    lines = star_lines(star_from_source(spark, source_dir))
+    lines = star_from_source(spark, source_dir).order_lines()
     return (lines.groupBy("customer_country", "product_category_name")
             .agg(F.sum("total_amount").alias("revenue"),
                  F.count_distinct("order_id").alias("orders"),
@@ -51,7 +37,7 @@ def revenue_by_country_category(spark: SparkSession, source_dir: str) -> DataFra
 
 def monthly_revenue_by_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue, quantity and lines by product line."""
-    lines = star_lines(star_from_source(spark, source_dir))
+    lines = star_from_source(spark, source_dir).order_lines()
     return (lines.groupBy(month_of("order_date").alias("month"), "product_line")
             .agg(F.sum("total_amount").alias("revenue"),
                  F.sum("order_qty").alias("quantity"),
@@ -60,8 +46,9 @@ def monthly_revenue_by_product_line(spark: SparkSession, source_dir: str) -> Dat
 
 def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-customer orders, revenue, first and last order dates, average order value."""
-    fact = star_from_source(spark, source_dir).fact_orders.where(F.col("customer_key").isNotNull())
-    per = fact.groupBy("customer_key").agg(
+    lines = star_from_source(spark, source_dir).order_lines("customer_key").where(
+        F.col("customer_key").isNotNull())
+    per = lines.groupBy("customer_key").agg(
         F.count_distinct("order_id").alias("orders"),
         F.sum("total_amount").alias("revenue"),
         F.min("order_date").alias("first_order_date"),
@@ -73,24 +60,22 @@ def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_products_per_category(spark: SparkSession, source_dir: str, top: int = 5) -> DataFrame:
     """The ``top`` products by revenue within each category (NULL is a category)."""
-    star = star_from_source(spark, source_dir)
-    per_product = (star.fact_orders.where(F.col("product_key").isNotNull())
-                   .groupBy("product_key").agg(F.sum("total_amount").alias("revenue")))
-    p = star.dim_products.select(F.col("product_key").alias("_pk"), "product_category_name",
-                                 "product_name")
-    joined = per_product.join(p, per_product["product_key"] == p["_pk"], "left")
+    lines = star_from_source(spark, source_dir).order_lines("product_key")
+    per_product = (lines.where(F.col("product_key").isNotNull())
+                   .groupBy("product_key", "product_category_name", "product_name")
+                   .agg(F.sum("total_amount").alias("revenue")))
     w = Window.partitionBy("product_category_name").orderBy(
         F.coalesce(F.col("revenue"), F.lit(0)).desc(), F.col("product_key").asc())
-    return (joined.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+    return (per_product.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
             .select("product_category_name", F.col("rank").cast("int"), "product_key",
                     "product_name", "revenue"))
 
 
 def shipping_lag_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average and maximum days to ship, late and unshipped lines per order month."""
-    fact = star_from_source(spark, source_dir).fact_orders.where(F.col("order_date").isNotNull())
+    lines = star_from_source(spark, source_dir).order_lines().where(F.col("order_date").isNotNull())
     lag = F.datediff("ship_date", "order_date")
-    return (fact.groupBy(month_of("order_date").alias("month"))
+    return (lines.groupBy(month_of("order_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count("ship_date").alias("shipped"),
                  F.avg(lag).alias("avg_lag_days"),
@@ -101,13 +86,13 @@ def shipping_lag_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers by first-order month and how many order again in later months."""
-    fact = star_from_source(spark, source_dir).fact_orders.where(
-        F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
-    active = fact.select("customer_key", month_of("order_date").alias("month")).distinct()
-    first = active.groupBy("customer_key").agg(F.min("month").alias("cohort_month"))
+    lines = star_from_source(spark, source_dir).order_lines().where(
+        F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    active = lines.select("customer_id", month_of("order_date").alias("month")).distinct()
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
     sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     offset = F.months_between("month", "cohort_month").cast("int")
-    counts = (active.join(first, "customer_key")
+    counts = (active.join(first, "customer_id")
               .groupBy("cohort_month", offset.alias("month_offset"))
               .agg(F.count(F.lit(1)).alias("active_customers")))
     return counts.join(sizes, "cohort_month").select(
@@ -123,18 +108,18 @@ def age_band(birth: Column, today: dt.date = TODAY) -> Column:
 
 def revenue_by_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and buying customers by gender, marital status and age band."""
-    lines = star_lines(star_from_source(spark, source_dir))
+    lines = star_from_source(spark, source_dir).order_lines()
     return (lines.groupBy("customer_gender", "customer_marital_status",
                           age_band(F.col("customer_birth_date")).alias("age_band"))
             .agg(F.sum("total_amount").alias("revenue"),
-                 F.count_distinct("customer_key").alias("customers")))
+                 F.count_distinct("customer_id").alias("customers")))
 
 
 def repeat_purchase_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of buying customers per country who placed more than one order."""
-    lines = star_lines(star_from_source(spark, source_dir)).where(
-        F.col("customer_key").isNotNull() & F.col("order_id").isNotNull())
-    per_customer = lines.groupBy("customer_country", "customer_key").agg(
+    lines = star_from_source(spark, source_dir).order_lines().where(
+        F.col("customer_id").isNotNull() & F.col("order_id").isNotNull())
+    per_customer = lines.groupBy("customer_country", "customer_id").agg(
         F.count_distinct("order_id").alias("_orders"))
     return (per_customer.groupBy("customer_country")
             .agg(F.count(F.lit(1)).alias("buyers"),
@@ -149,8 +134,8 @@ def basket_pairs(spark: SparkSession, source_dir: str, top: int = 20) -> DataFra
     holds a handful of lines, so the self-join on the order id is small per
     order. Pair counts are aggregated map-side before the final top-k.
     """
-    fact = star_from_source(spark, source_dir).fact_orders
-    items = (fact.where(F.col("order_id").isNotNull() & F.col("product_key").isNotNull())
+    lines = star_from_source(spark, source_dir).order_lines("product_key")
+    items = (lines.where(F.col("order_id").isNotNull() & F.col("product_key").isNotNull())
              .select("order_id", "product_key").distinct())
     a, b = items.alias("a"), items.alias("b")
     pairs = (a.join(b, (F.col("a.order_id") == F.col("b.order_id"))
@@ -166,16 +151,14 @@ def basket_pairs(spark: SparkSession, source_dir: str, top: int = 20) -> DataFra
 
 def top_customers_by_lines(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` customers by order lines, exposing house accounts and key skew."""
-    star = star_from_source(spark, source_dir)
-    per = (star.fact_orders.where(F.col("customer_key").isNotNull())
-           .groupBy("customer_key")
+    lines = star_from_source(spark, source_dir).order_lines("customer_key")
+    per = (lines.where(F.col("customer_key").isNotNull())
+           .groupBy("customer_key", "customer_id")
            .agg(F.count(F.lit(1)).alias("lines"), F.sum("total_amount").alias("revenue")))
     best = per.orderBy(F.col("lines").desc(), "customer_key").limit(top)
-    c = star.dim_customers.select(F.col("customer_key").alias("_ck"), "customer_id")
     w = Window.orderBy(F.col("lines").desc(), "customer_key")
-    return (best.join(c, best["customer_key"] == c["_ck"], "left")
-            .select(F.row_number().over(w).cast("int").alias("rank"), "customer_key",
-                    "customer_id", "lines", "revenue"))
+    return best.select(F.row_number().over(w).cast("int").alias("rank"), "customer_key",
+                       "customer_id", "lines", "revenue")
 
 
 def daily_revenue_rolling(spark: SparkSession, source_dir: str, days: int = 7) -> DataFrame:
@@ -185,8 +168,8 @@ def daily_revenue_rolling(spark: SparkSession, source_dir: str, days: int = 7) -
     and summed there, so the trailing total is a grouped sum rather than a
     window over the whole calendar in one task.
     """
-    fact = star_from_source(spark, source_dir).fact_orders.where(F.col("order_date").isNotNull())
-    daily = fact.groupBy("order_date").agg(
+    lines = star_from_source(spark, source_dir).order_lines().where(F.col("order_date").isNotNull())
+    daily = lines.groupBy("order_date").agg(
         F.sum(F.coalesce(F.col("total_amount"), F.lit(0))).alias("revenue"))
     spread = daily.select(
         F.explode(F.sequence(F.col("order_date"), F.date_add("order_date", days - 1)))
@@ -209,11 +192,11 @@ def stale_open_orders(spark: SparkSession, source_dir: str, today: dt.date = TOD
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str,
                                        rsd: float = 0.01) -> DataFrame:
     """Exact lines and HyperLogLog++ distinct customers per order month."""
-    fact = star_from_source(spark, source_dir).fact_orders.where(
-        F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
-    return (fact.groupBy(month_of("order_date").alias("month"))
+    lines = star_from_source(spark, source_dir).order_lines().where(
+        F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
+    return (lines.groupBy(month_of("order_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("lines"),
-                 F.approx_count_distinct("customer_key", rsd).cast("double")
+                 F.approx_count_distinct("customer_id", rsd).cast("double")
                  .alias("approx_customers")))
 
 
@@ -224,7 +207,7 @@ def order_amount_quantiles_by_country(spark: SparkSession, source_dir: str,
     ``percentile_approx`` keeps a bounded summary per group, so the rank error
     is at most ``orders / accuracy``.
     """
-    lines = star_lines(star_from_source(spark, source_dir)).where(F.col("order_id").isNotNull())
+    lines = star_from_source(spark, source_dir).order_lines().where(F.col("order_id").isNotNull())
     orders = (lines.groupBy("customer_country", "order_id")
               .agg(F.sum("total_amount").alias("total"))
               .where(F.col("total").isNotNull()))
@@ -244,19 +227,20 @@ def frequent_products_approx(spark: SparkSession, source_dir: str, support: floa
     product and task crosses the shuffle; the counts are therefore exact, well
     within the error the report allows.
     """
-    fact = star_from_source(spark, source_dir).fact_orders.where(F.col("product_key").isNotNull())
-    total = fact.select(F.count(F.lit(1))).scalar()
-    counts = fact.groupBy("product_key").agg(F.count(F.lit(1)).alias("_n"))
+    lines = star_from_source(spark, source_dir).order_lines("product_key").where(
+        F.col("product_key").isNotNull())
+    total = lines.select(F.count(F.lit(1))).scalar()
+    counts = lines.groupBy("product_key").agg(F.count(F.lit(1)).alias("_n"))
     return (counts.where(F.col("_n") >= total * F.lit(support))
             .select("product_key", F.col("_n").cast("double").alias("approx_lines")))
 
 
 def orphan_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows whose customer or product lookup found nothing."""
-    fact = star_from_source(spark, source_dir).fact_orders
-    reasons = F.array(F.when(F.col("customer_key").isNull(), F.lit("customer")),
-                      F.when(F.col("product_key").isNull(), F.lit("product")))
-    return (fact.select(F.explode(reasons).alias("reason"), "order_id")
+    lines = star_from_source(spark, source_dir).order_lines()
+    reasons = F.array(F.when(F.col("customer_id").isNull(), F.lit("customer")),
+                      F.when(F.col("product_number").isNull(), F.lit("product")))
+    return (lines.select(F.explode(reasons).alias("reason"), "order_id")
             .where(F.col("reason").isNotNull())
             .groupBy("reason")
             .agg(F.count(F.lit(1)).alias("rows"),

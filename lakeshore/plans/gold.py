@@ -59,32 +59,22 @@ def customer_rows(customers: DataFrame, locations: DataFrame, demographics: Data
                 F.col("cst_create_date").alias("customer_created_on")))
 
 
-def number_customers(rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Add ``customer_key``: 1..N by ``customer_id`` ascending, NULL first."""
-    keyed = surrogate_key(rows, ["customer_id"], "customer_key",
-                          buckets=[id_bucket("customer_id")], partition_by=partition_by)
-    return keyed.select(*partition_by, *DIM_CUSTOMER_COLUMNS,
-                        *[c for c in rows.columns
-                          if c not in DIM_CUSTOMER_COLUMNS and c not in partition_by])
-
-
 def dim_customers(customers: DataFrame, locations: DataFrame, demographics: DataFrame
                   ) -> DataFrame:
-    return number_customers(customer_rows(customers, locations, demographics)).select(
-        *DIM_CUSTOMER_COLUMNS)
+    """All customers; ``customer_key`` numbers them by ``customer_id``, NULL first."""
+    keyed = surrogate_key(customer_rows(customers, locations, demographics), ["customer_id"],
+                          "customer_key", buckets=[id_bucket("customer_id")])
+    return keyed.select(*DIM_CUSTOMER_COLUMNS)
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Current product versions (no end date) with category attributes.
-
-    ``product_key`` numbers the current versions by start date, then id.
-    """
+def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Current product versions (no end date) with category attributes, not numbered."""
     cat = categories.select(F.col("id").alias("_cat_key"),
                             F.col("cat").alias("product_category_name"),
                             F.col("subcat").alias("product_subcategory_name"),
                             F.col("maintenance").alias("product_maintenance"))
     current = products.where(F.col("prd_end_date").isNull())
-    rows = (current.join(cat, current["cat_id"] == cat["_cat_key"], "left")
+    return (current.join(cat, current["cat_id"] == cat["_cat_key"], "left")
             .select(F.col("prd_id").alias("product_id"),
                     F.col("prd_name").alias("product_name"),
                     F.col("prd_key").alias("product_number"),
@@ -93,32 +83,45 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
                     F.col("cat_id").alias("category_id"),
                     "product_category_name", "product_subcategory_name", "product_maintenance",
                     F.col("prd_start_date").alias("product_start_date")))
-    keyed = surrogate_key(rows, ["product_start_date", "product_id"], "product_key",
+
+
+def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Current products; ``product_key`` numbers them by start date, then id."""
+    keyed = surrogate_key(product_rows(products, categories),
+                          ["product_start_date", "product_id"], "product_key",
                           buckets=[F.col("product_start_date"), id_bucket("product_id")])
     return keyed.select(*DIM_PRODUCT_COLUMNS)
 
 
-def fact_orders(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def order_lines(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One row per sales line and matching current product version.
 
-    A line whose product number matches no current version appears once with a
-    NULL ``product_key``; a customer id with no dimension row gives a NULL
-    ``customer_key``. Orphans are kept. ``order_key`` numbers the rows by order
-    date, order id, product number and product key.
+    Every column of the customer and the product row comes along; both may be
+    numbered or not. A line whose product number matches no current version
+    appears once with NULL product columns, and a customer id with no dimension
+    row gives NULL customer columns. Orphans are kept.
     """
-    prod = products.select(F.col("product_number").alias("_pn"), "product_key")
-    cust = customers.select(F.col("customer_id").alias("_cid"), "customer_key")
     s = sales
-    rows = (s.join(prod, s["sales_prd_key"] == prod["_pn"], "left")
-            .join(cust, s["sales_cst_id"] == cust["_cid"], "left")
+    return (s.join(products, s["sales_prd_key"] == products["product_number"], "left")
+            .join(customers, s["sales_cst_id"] == customers["customer_id"], "left")
             .select(F.col("sales_order_id").alias("order_id"), "sales_prd_key",
-                    "customer_key", "product_key",
                     F.col("sales_order_date").alias("order_date"),
                     F.col("sales_ship_date").alias("ship_date"),
                     F.col("sales_due_date").alias("due_date"),
                     F.col("sales_amount").alias("total_amount"),
                     F.col("sales_qty").alias("order_qty"),
-                    F.col("sales_unit_price").alias("product_unit_price")))
+                    F.col("sales_unit_price").alias("product_unit_price"),
+                    *customers.columns, *products.columns))
+
+
+def fact_orders(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines with the surrogate keys of both numbered dimensions.
+
+    ``order_key`` numbers the rows by order date, order id, product number and
+    product key.
+    """
+    rows = order_lines(sales, customers.select("customer_id", "customer_key"),
+                       products.select("product_number", "product_key"))
     keyed = surrogate_key(
         rows, ["order_date", "order_id", "sales_prd_key", "product_key"], "order_key",
         buckets=[F.col("order_date"), F.substring("order_id", 1, 9)])
@@ -179,6 +182,24 @@ class Star:
         return fact_orders(self.silver["silver_sales_info"], self.dim_customers,
                            self.dim_products)
 
+    def order_lines(self, *keys: str) -> DataFrame:
+        """Order lines with customer and product attributes, joined once.
+
+        Numbering a dimension takes a counting pass, so ``customer_key`` and
+        ``product_key`` are there only if asked for. Without them a line's
+        customer is told by ``customer_id`` and its product by
+        ``product_number``; both are NULL where nothing matched.
+        """
+        if "fact_orders" in self.gold:
+            return (self.fact_orders.join(self.dim_customers, "customer_key", "left")
+                    .join(self.dim_products, "product_key", "left"))
+        s = self.silver
+        customers = self.dim_customers if "customer_key" in keys else customer_rows(
+            s["silver_customer_info"], s["silver_erp_loc_a101"], s["silver_erp_cust_az12"])
+        products = self.dim_products if "product_key" in keys else product_rows(
+            s["silver_product_info"], s["silver_erp_px_cat_g1v2"])
+        return order_lines(s["silver_sales_info"], customers, products)
+
 
 def build_star(silver: Mapping[str, DataFrame]) -> Star:
     return Star(silver)
