@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators.changes import TS, not_late, state_by_step
-from lakeshore.plans.history import backfill_snapshot, explode_runs, run_states
+from lakeshore.plans.history import (backfill_snapshot, counts_from_intervals, run_calendar,
+                                     run_states)
 from lakeshore.plans.schedule import DEFAULT_SCHEDULE, TODAY, RunSchedule
 from lakeshore.plans.silver import SPECS, cleaned_rows
 from lakeshore.sources.bronze import read_bronze
@@ -36,41 +37,14 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def run_calendar(spark: SparkSession, schedule: RunSchedule) -> DataFrame:
-    return spark.range(schedule.runs).select(F.col("id").cast("int").alias("run"))
-
-
-def counts_from_intervals(spark: SparkSession, intervals: DataFrame, schedule: RunSchedule,
-                          group: list[str] = ()) -> DataFrame:
-    """Keys present per run (and group) from ``from_step``/``next_step`` intervals."""
-    deltas = intervals.select(*group, F.explode(F.array(
-        F.struct(F.col("from_step").alias("run"), F.lit(1).alias("d")),
-        F.struct(F.col("next_step").alias("run"), F.lit(-1).alias("d")))).alias("e")
-    ).select(*group, "e.*").where(F.col("run").isNotNull() & (F.col("run") < schedule.runs))
-    per = deltas.groupBy(*group, "run").agg(F.sum("d").alias("d"))
-    if group:
-        grid = (per.select(*group).distinct()
-                .withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(schedule.runs - 1)))))
-        p = per.select(*[F.col(g).alias(f"_g_{g}") for g in group],
-                       F.col("run").alias("_g_run"), "d")
-        cond = [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in group] + [
-            F.col("run") == F.col("_g_run")]
-        dense = grid.join(p, reduce(lambda a, b: a & b, cond), "left").select(
-            *group, "run", F.coalesce(F.col("d"), F.lit(0)).alias("d"))
-    else:
-        cal = run_calendar(spark, schedule)
-        dense = cal.join(per, "run", "left").select("run", F.coalesce("d", F.lit(0)).alias("d"))
-    w = Window.partitionBy(*group).orderBy("run").rowsBetween(Window.unboundedPreceding, 0)
-    return dense.select(*group, "run", F.sum("d").over(w).cast("long").alias("rows"))
-
-
 def product_runs(spark: SparkSession, source_dir: str, schedule: RunSchedule,
                  today: dt.date = TODAY) -> DataFrame:
     """Silver products as each run leaves them, one row per product and run."""
     spec = SPECS["silver_product_info"]
     iv = run_states(read_bronze(spark, source_dir, spec.source), spec, schedule, today,
                     payload=[c for c in spec.columns if c != "prd_id"] + [TS, "_raw_key"])
-    rows = explode_runs(iv, schedule.runs).select("run", "prd_id", "state.*")
+    last = F.coalesce(F.col("next_step"), F.lit(schedule.runs)) - 1
+    rows = iv.select(F.explode(F.sequence("from_step", last)).alias("run"), "prd_id", "state.*")
     nxt = F.lead("prd_start_date").over(Window.partitionBy("run", "_raw_key").orderBy("prd_id"))
     return rows.withColumn("prd_end_date", F.date_sub(nxt, 1))
 

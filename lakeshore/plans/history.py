@@ -7,10 +7,10 @@ Two ways to the same history:
   opens new versions.
 * :func:`backfill_snapshot` computes the history the daily runs of a
   :class:`RunSchedule` produce, in one distributed pass over the change feeds:
-  each silver table's state after every run is derived with running windows,
-  the dimension of every run is rebuilt and numbered with its run as a
-  partition, and versions are the runs of unchanged tracked values
-  (gaps and islands).
+  each silver table's states are validity intervals over the runs, customer
+  intervals are cut where the location of their key changes, and neighbouring
+  pieces with equal tracked values form a version. Its ``customer_key`` is the
+  number of customers before it in the run that opened it.
 
 Validity intervals are half-open, ``[valid_from, valid_to)``; ``valid_to`` is
 NULL for the open version.
@@ -20,17 +20,23 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeshore.functions.cleanse import full_name
+from lakeshore.functions.keys import bucket_offsets
 from lakeshore.operators.changes import TS, not_late, state_by_step, step_intervals
-from lakeshore.plans.gold import DIM_CUSTOMER_COLUMNS, customer_rows, number_customers
+from lakeshore.plans.gold import DIM_CUSTOMER_COLUMNS
 from lakeshore.plans.schedule import DEFAULT_SCHEDULE, TODAY, RunSchedule
 from lakeshore.plans.silver import SPECS, SilverSpec, cleaned_rows
 from lakeshore.sources.bronze import read_bronze
 
 TRACKED = ["customer_marital_status", "customer_gender", "customer_country"]
+_TRACKED_SOURCES = ["cst_marital_status", "cst_gender", "customer_country"]
+#: Customer ids counted one by one when a version is numbered.
+ID_BLOCK = 256
 SNAPSHOT_COLUMNS = DIM_CUSTOMER_COLUMNS + ["valid_from", "valid_to"]
 
 
@@ -115,77 +121,144 @@ def run_states(bronze: DataFrame, spec: SilverSpec, schedule: RunSchedule,
     return step_intervals(states, spec.keys, "_run")
 
 
-def explode_runs(intervals: DataFrame, runs: int) -> DataFrame:
-    """One row per run an interval covers, as ``run``."""
-    last = F.coalesce(F.col("next_step"), F.lit(runs)) - 1
-    return intervals.withColumn("run", F.explode(F.sequence(F.col("from_step"), last)))
+def run_calendar(spark: SparkSession, schedule: RunSchedule) -> DataFrame:
+    return spark.range(schedule.runs).select(F.col("id").cast("int").alias("run"))
+
+
+def counts_from_intervals(spark: SparkSession, intervals: DataFrame, schedule: RunSchedule,
+                          group: list[str] = ()) -> DataFrame:
+    """Keys present per run (and group) from ``from_step``/``next_step`` intervals."""
+    deltas = intervals.select(*group, F.explode(F.array(
+        F.struct(F.col("from_step").alias("run"), F.lit(1).alias("d")),
+        F.struct(F.col("next_step").alias("run"), F.lit(-1).alias("d")))).alias("e")
+    ).select(*group, "e.*").where(F.col("run").isNotNull() & (F.col("run") < schedule.runs))
+    per = deltas.groupBy(*group, "run").agg(F.sum("d").alias("d"))
+    if group:
+        grid = (per.select(*group).distinct()
+                .withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(schedule.runs - 1)))))
+        p = per.select(*[F.col(g).alias(f"_g_{g}") for g in group],
+                       F.col("run").alias("_g_run"), "d")
+        cond = [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in group] + [
+            F.col("run") == F.col("_g_run")]
+        dense = grid.join(p, reduce(lambda a, b: a & b, cond), "left").select(
+            *group, "run", F.coalesce(F.col("d"), F.lit(0)).alias("d"))
+    else:
+        cal = run_calendar(spark, schedule)
+        dense = cal.join(per, "run", "left").select("run", F.coalesce("d", F.lit(0)).alias("d"))
+    w = Window.partitionBy(*group).orderBy("run").rowsBetween(Window.unboundedPreceding, 0)
+    return dense.select(*group, "run", F.sum("d").over(w).cast("long").alias("rows"))
+
+
+def located(customers: DataFrame, locations: DataFrame) -> DataFrame:
+    """Cut customer intervals where the country of their ``cst_key`` changes.
+
+    ``customers`` has ``cst_id, from_step, next_step, state`` and ``locations``
+    the same with ``cid``. Every piece has the customer's state columns, its own
+    ``from_step`` and ``next_step``, and ``customer_country``, which is NULL
+    where no location is valid.
+    """
+    c = customers.select("cst_id", F.col("from_step").alias("_a"), F.col("next_step").alias("_b"),
+                         "state.*")
+    at = locations.select(F.col("cid").alias("_lk"), F.col("from_step").alias("_lc"),
+                          F.col("next_step").alias("_le"), F.col("state.cntry").alias("_country"))
+    overlap = ((c["cst_key"] == at["_lk"]) & (c["_b"].isNull() | (at["_lc"] < c["_b"]))
+               & (at["_le"].isNull() | (at["_le"] > c["_a"])))
+    covered = (c.join(at, overlap, "left")
+               .withColumn("_p", F.greatest("_a", "_lc")).withColumn("_q", F.least("_b", "_le")))
+    w = Window.partitionBy("cst_id", "_a").orderBy("_p")
+    covered = (covered.withColumn("_before", F.coalesce(F.lag("_q").over(w), F.col("_a")))
+               .withColumn("_last", F.lead("_p").over(w).isNull()))
+
+    def piece(start: str, end: str, country: Column) -> Column:
+        return F.struct(F.col(start).alias("from_step"), F.col(end).alias("next_step"),
+                        country.alias("customer_country"))
+
+    none = F.lit(None).cast("string")
+    open_end = F.col("_b").isNull() | (F.col("_q") < F.col("_b"))
+    pieces = F.array(
+        piece("_p", "_q", F.col("_country")),
+        F.when(F.col("_before") < F.col("_p"), piece("_before", "_p", none)),
+        F.when(F.col("_last") & F.col("_q").isNotNull() & open_end, piece("_q", "_b", none)))
+    return (covered.withColumn("_piece", F.explode(F.filter(pieces, lambda x: x.isNotNull())))
+            .select(*[x for x in c.columns if x not in ("_a", "_b")], "_piece.*"))
+
+
+def merged_versions(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Join neighbouring pieces of a customer whose tracked values are equal.
+
+    Returns ``cst_id``, the ``columns`` of each version's first piece, and its
+    ``from_step`` and ``next_step``.
+    """
+    w = Window.partitionBy("cst_id").orderBy("from_step")
+    end = F.lag("next_step").over(w)
+    change = end.isNull() | (end != F.col("from_step"))
+    for c in _TRACKED_SOURCES:
+        change = change | ~F.col(c).eqNullSafe(F.lag(c).over(w))
+    islands = pieces.withColumn("_island", F.sum(change.cast("int")).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    per = islands.groupBy("cst_id", "_island").agg(
+        F.min_by(F.struct(*columns), "from_step").alias("_first"),
+        F.min("from_step").alias("_from"), F.max_by("next_step", "from_step").alias("next_step"))
+    return per.select("cst_id", "_first.*", F.col("_from").alias("from_step"), "next_step")
 
 
-def dimension_by_run(spark: SparkSession, source_dir: str,
-                     schedule: RunSchedule = DEFAULT_SCHEDULE, today: dt.date = TODAY
-                     ) -> DataFrame:
-    """``dim_customers`` as every run of the schedule rebuilds it, with a ``run`` column."""
-    def states(table: str, name: str) -> DataFrame:
-        spec = SPECS[name]
-        return explode_runs(run_states(read_bronze(spark, source_dir, table), spec,
-                                       schedule, today), schedule.runs)
-
-    cust = states("customer_info", "silver_customer_info").select(
-        "run", "cst_id", *[F.col(f"state.{c}").alias(c) for c in
-                           ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status",
-                            "cst_gender", "cst_create_date"]])
-    loc = states("erp_loc_a101", "silver_erp_loc_a101").select(
-        "run", F.col("cid").alias("_loc_key"), F.col("state.cntry").alias("customer_country"))
-    demo = states("erp_cust_az12", "silver_erp_cust_az12").select(
-        "run", F.col("cst_id").alias("_demo_key"),
-        F.col("state.birth_date").alias("customer_birth_date"))
-    rows = (cust.join(loc, (cust["run"] == loc["run"]) & (cust["cst_key"] == loc["_loc_key"]),
-                      "left").drop(loc["run"])
-            .join(demo, (cust["run"] == demo["run"]) & (cust["cst_key"] == demo["_demo_key"]),
-                  "left").drop(demo["run"]))
-    dim_rows = rows.select(
-        "run",
-        F.col("cst_id").alias("customer_id"), F.col("cst_key").alias("customer_number"),
-        F.col("cst_firstname").alias("customer_firstname"),
-        F.col("cst_lastname").alias("customer_lastname"),
-        F.concat(F.col("cst_firstname"), F.lit(" "), F.col("cst_lastname"))
-        .alias("customer_fullname"),
-        F.col("cst_marital_status").alias("customer_marital_status"),
-        F.col("cst_gender").alias("customer_gender"), "customer_country", "customer_birth_date",
-        F.col("cst_create_date").alias("customer_created_on"))
-    return number_customers(dim_rows, partition_by=("run",))
-
-
-def versions_from_runs(dim_by_run: DataFrame, schedule: RunSchedule) -> DataFrame:
-    """Type-2 versions from per-run dimension rows (gaps and islands over runs)."""
-    tracked = dim_by_run.where(F.col("customer_id").isNotNull())
-    w = Window.partitionBy("customer_id").orderBy("run")
-    prev_run = F.lag("run").over(w)
-    change = None
-    for c in TRACKED:
-        d = ~F.col(c).eqNullSafe(F.lag(c).over(w))
-        change = d if change is None else change | d
-    starts = tracked.withColumn(
-        "_new", (prev_run.isNull() | (F.col("run") != prev_run + 1) | change).cast("int"))
-    islands = starts.withColumn("_island", F.sum("_new").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    per = islands.groupBy("customer_id", "_island").agg(
-        F.min_by(F.struct(*[c for c in DIM_CUSTOMER_COLUMNS if c != "customer_id"]), "run")
-        .alias("v"),
-        F.min("run").alias("_from"), F.max("run").alias("_to"))
-    return per.select(
-        F.col("v.customer_key"), "customer_id",
-        *[F.col(f"v.{c}") for c in DIM_CUSTOMER_COLUMNS if c not in ("customer_key", "customer_id")],
-        schedule.run_ts(F.col("_from")).alias("valid_from"),
-        F.when(F.col("_to") < schedule.runs - 1, schedule.run_ts(F.col("_to") + 1))
-        .alias("valid_to"))
+def rank_at_run(spark: SparkSession, versions: DataFrame, customers: DataFrame,
+                schedule: RunSchedule) -> DataFrame:
+    """Add ``customer_key``: a version's place by id among the customers of its first run.
+
+    Customers are counted in blocks of neighbouring ids. Blocks before a
+    version's own count with their total in that run; inside the block, the
+    intervals of smaller ids that cover the run are counted one by one.
+    """
+    ids = F.coalesce("cst_id", F.lit(-1))  # a NULL id comes first
+    block = F.floor(ids / ID_BLOCK).alias("_block")
+    held = customers.select(block, ids.alias("id"), "from_step", "next_step")
+    totals = counts_from_intervals(spark, held, schedule, group=["_block"]).select(
+        "run", F.floor(F.col("_block") / ID_BLOCK).alias("_top"), "_block",
+        F.col("rows").alias("_bn"))
+    ahead = bucket_offsets(totals, ["run"], ["_top", "_block"]).select(
+        F.col("run").alias("from_step"), "_block", "_off")
+    members = held.groupBy("_block").agg(
+        F.collect_list(F.struct("id", "from_step", "next_step")).alias("_members"))
+    smaller = F.size(F.filter("_members", lambda m: (
+        (m["id"] < F.col("cst_id")) & (m["from_step"] <= F.col("from_step"))
+        & (m["next_step"].isNull() | (F.col("from_step") < m["next_step"])))))
+    return (versions.withColumn("_block", F.floor(F.col("cst_id") / ID_BLOCK))
+            .join(ahead, ["_block", "from_step"]).join(members, "_block")
+            .withColumn("customer_key", (F.col("_off") + smaller + 1).cast("long"))
+            .drop("_block", "_off", "_members"))
 
 
 def backfill_snapshot(spark: SparkSession, source_dir: str,
                       schedule: RunSchedule = DEFAULT_SCHEDULE, today: dt.date = TODAY
                       ) -> DataFrame:
     """The customer history every run of ``schedule`` would have stored."""
-    return versions_from_runs(dimension_by_run(spark, source_dir, schedule, today), schedule)
+    def states(name: str) -> DataFrame:
+        spec = SPECS[name]
+        return run_states(read_bronze(spark, source_dir, spec.source), spec, schedule, today)
+
+    customers = states("silver_customer_info")
+    pieces = located(customers.where(F.col("cst_id").isNotNull()), states("silver_erp_loc_a101"))
+    versions = merged_versions(pieces, ["cst_key", "cst_firstname", "cst_lastname",
+                                        "cst_marital_status", "cst_gender", "cst_create_date",
+                                        "customer_country"])
+    born = states("silver_erp_cust_az12").select(
+        F.col("cst_id").alias("_bk"), F.col("from_step").alias("_bf"),
+        F.col("next_step").alias("_bt"), F.col("state.birth_date").alias("customer_birth_date"))
+    v = rank_at_run(spark, versions, customers, schedule)
+    valid = ((v["cst_key"] == born["_bk"]) & (born["_bf"] <= v["from_step"])
+             & (born["_bt"].isNull() | (v["from_step"] < born["_bt"])))
+    return v.join(born, valid, "left").select(
+        "customer_key", F.col("cst_id").alias("customer_id"),
+        F.col("cst_key").alias("customer_number"),
+        F.col("cst_firstname").alias("customer_firstname"),
+        F.col("cst_lastname").alias("customer_lastname"),
+        full_name("cst_firstname", "cst_lastname").alias("customer_fullname"),
+        F.col("cst_marital_status").alias("customer_marital_status"),
+        F.col("cst_gender").alias("customer_gender"), "customer_country", "customer_birth_date",
+        F.col("cst_create_date").alias("customer_created_on"),
+        schedule.run_ts("from_step").alias("valid_from"),
+        schedule.run_ts("next_step").alias("valid_to"))
 
 
 def dim_customers_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -305,10 +378,8 @@ def customer_history_by_change_time(spark: SparkSession, source_dir: str,
     """Customer history in change time: versions start at the extraction instant
     of the change that produced them, late rows included.
 
-    Customer and location states are validity intervals in time. Each customer
-    interval is cut at the location changes of its ``cst_key`` that fall inside
-    it; every piece takes the location valid at its start; adjacent pieces with
-    equal tracked values are merged.
+    Customer and location states are validity intervals in time, cut and merged
+    like those of :func:`backfill_snapshot`.
     """
     cust = _time_intervals(read_bronze(spark, source_dir, "customer_info"),
                            SPECS["silver_customer_info"],
@@ -316,37 +387,8 @@ def customer_history_by_change_time(spark: SparkSession, source_dir: str,
                             "_raw_id", TS], today).where(F.col("cst_id").isNotNull())
     loc = _time_intervals(read_bronze(spark, source_dir, "erp_loc_a101"),
                           SPECS["silver_erp_loc_a101"], ["cntry", "_raw_id", TS], today)
-    c = cust.select("cst_id", F.col("from_step").alias("a"), F.col("next_step").alias("b"),
-                    F.col("state.cst_key").alias("k"),
-                    F.col("state.cst_marital_status").alias("customer_marital_status"),
-                    F.col("state.cst_gender").alias("customer_gender"))
-    lo = loc.select(F.col("cid").alias("lk"), F.col("from_step").alias("lc"),
-                    F.col("next_step").alias("le"), F.col("state.cntry").alias("cntry"))
-    overlap = ((c["k"] == lo["lk"]) & (c["b"].isNull() | (lo["lc"] < c["b"]))
-               & (lo["le"].isNull() | (lo["le"] > c["a"])))
-    pairs = c.join(lo, overlap, "inner")
-    inside = (lambda p: (p > F.col("a")) & (F.col("b").isNull() | (p < F.col("b"))))
-    cuts = (c.select("cst_id", "a", F.col("a").alias("p"))
-            .unionByName(pairs.where(inside(F.col("lc"))).select("cst_id", "a",
-                                                                 F.col("lc").alias("p")))
-            .unionByName(pairs.where(F.col("le").isNotNull() & inside(F.col("le")))
-                         .select("cst_id", "a", F.col("le").alias("p")))
-            .distinct())
-    pieces = cuts.join(c, ["cst_id", "a"])
-    nxt = F.lead("p").over(Window.partitionBy("cst_id", "a").orderBy("p"))
-    pieces = pieces.withColumn("q", F.coalesce(nxt, F.col("b")))
-    at = ((pieces["k"] == lo["lk"]) & (lo["lc"] <= pieces["p"])
-          & (lo["le"].isNull() | (pieces["p"] < lo["le"])))
-    valued = pieces.join(lo, at, "left").select(
-        "cst_id", "p", "q", "customer_marital_status", "customer_gender",
-        F.col("cntry").alias("customer_country"))
-    w = Window.partitionBy("cst_id").orderBy("p")
-    change = (F.lag("q").over(w).isNull() | (F.lag("q").over(w) != F.col("p")))
-    for col in TRACKED:
-        change = change | ~F.col(col).eqNullSafe(F.lag(col).over(w))
-    islands = valued.withColumn("_isl", F.sum(change.cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    merged = islands.groupBy("cst_id", "_isl").agg(
-        F.min_by(F.struct(*TRACKED), "p").alias("t"), F.min("p").alias("valid_from"),
-        F.max_by("q", "p").alias("valid_to"))
-    return merged.select(F.col("cst_id").alias("customer_id"), "t.*", "valid_from", "valid_to")
+    return merged_versions(located(cust, loc), _TRACKED_SOURCES).select(
+        F.col("cst_id").alias("customer_id"),
+        F.col("cst_marital_status").alias("customer_marital_status"),
+        F.col("cst_gender").alias("customer_gender"), "customer_country",
+        F.col("from_step").alias("valid_from"), F.col("next_step").alias("valid_to"))

@@ -34,6 +34,13 @@ def test_backfill_equals_replayed_runs(backfill, sf_mid):
     assert got == expected, (list((expected - got).items())[:3], list((got - expected).items())[:3])
 
 
+def test_backfill_equals_replayed_runs_on_odd_rows(spark, odd_dir):
+    """NULL and repeated keys, and customers that share one location key."""
+    expected = _canon_rows(brute_snapshot(odd_dir), H.SNAPSHOT_COLUMNS)
+    got = spark_rows(H.backfill_snapshot(spark, odd_dir).select(*H.SNAPSHOT_COLUMNS))
+    assert got == expected, (list((expected - got).items())[:3], list((got - expected).items())[:3])
+
+
 def test_history_invariants(backfill):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
