@@ -4,11 +4,11 @@ A document is its set of five-word shingles, each weighted by how often it
 occurs in the text and how rare it is in the corpus. Improved consistent
 weighted sampling draws ``SAMPLES`` shingles per document so that two documents
 share a draw with the probability of their weighted Jaccard similarity. Draws
-are banded; documents that share a band are compared with the band's smallest
-document on their whole texts, and confirmed links are joined into classes.
+are banded; documents that share a band are compared with two of its members on
+their whole texts, and confirmed links are joined into classes.
 
-Equal texts are put together first, and a band of any size yields one
-comparison per member, so large groups of copies cost no more than their rows.
+Equal texts are put together first, and a band of any size yields at most two
+comparisons per member, so large groups of copies cost no more than their rows.
 """
 
 from __future__ import annotations
@@ -146,6 +146,24 @@ def _similarity(weigh: Weigher):
     return F.arrow_udf(similarity, "double")
 
 
+def _candidates(texts: DataFrame) -> DataFrame:
+    """Pairs of texts to compare, ``member`` and ``head``: two per member and band at most.
+
+    One head is the band's smallest text. The other is its hub, the text whose own
+    bands hold the most texts: what edited copies have in common is the text they
+    were made from, and they may be less alike among themselves than to it.
+    """
+    banded = texts.select("leader", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("leader").alias("least"), F.count("*").alias("n")).where("n > 1")
+    seats = banded.join(shared, "band")
+    standing = seats.groupBy("leader").agg(F.sum("n").alias("standing"))
+    hubs = seats.join(standing, "leader").groupBy("band").agg(
+        F.max_by("leader", F.struct("standing", "leader")).alias("hub"))
+    pairs = seats.join(hubs, "band").select("leader", F.explode(F.array("least", "hub")).alias("other"))
+    return pairs.where("leader != other").select(
+        F.greatest("leader", "other").alias("member"), F.least("leader", "other").alias("head")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The class of every document: ``key`` and ``class_id``, its smallest member.
 
@@ -162,10 +180,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
         F.min("id").alias("leader"), F.count("*").alias("n"), F.first("bands").alias("bands"))
     copies = signed.join(first.where("n > 1").select("same", "leader"), "same").where("id > leader")
 
-    banded = first.select("leader", F.explode("bands").alias("band"))
-    heads = banded.groupBy("band").agg(F.min("leader").alias("head"), F.count("*").alias("n"))
-    pairs = banded.join(heads.where("n > 1"), "band").where("leader > head").select(
-        F.col("leader").alias("member"), "head").distinct()
+    pairs = _candidates(first)
     checked = (docs.withColumnsRenamed({"id": "member", "text": "left"})
                .join(pairs.hint("shuffle_hash"), "member")
                .join(docs.withColumnsRenamed({"id": "head", "text": "right"}), "head")

@@ -51,6 +51,18 @@ def test_near_duplicates_match_all_pairs(docs, texts):
                 assert (got[i] == got[j]) == (similar >= 0.85), (i, j, similar)
 
 
+def test_edited_copies_meet_through_their_original(spark):
+    rng = random.Random(2)
+    original = _text(rng, 400).split()
+    copies = [list(original) for _ in range(30)]
+    for words in copies:
+        for at in rng.sample(range(400), 6):
+            words[at] = _text(rng, 1)
+    rows = [(i, " ".join(w)) for i, w in enumerate([*copies, original])]
+    classes = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert {r.class_id for r in classes.collect()} == {0}
+
+
 def test_repeated_passages_match_window_search(docs, texts):
     first: dict[tuple, int] = {}
     words = [WORD.findall(t or "") for t in texts]
