@@ -117,6 +117,22 @@ def best_after_last_delete(df: DataFrame, keys: Sequence[str], payload: Sequence
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload], *also)
 
 
+def differences(old: DataFrame, new: DataFrame, keys: Sequence[str],
+                ignore: Sequence[str] = ()) -> DataFrame:
+    """Keys whose row was ``added``, ``removed`` or ``changed`` between two versions of a table.
+
+    Both versions hold a key once at most; NULL equals NULL in keys and columns,
+    and the ``ignore`` columns don't count. Returns ``keys`` and ``change``.
+    """
+    row = F.struct(*[c for c in old.columns if c not in (*keys, *ignore)])
+    sides = old.select(*keys, row.alias("_old"), F.lit(None).alias("_new")).unionByName(
+        new.select(*keys, F.lit(None).alias("_old"), row.alias("_new")))
+    both = sides.groupBy(*keys).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
+    return both.where(~F.col("_old").eqNullSafe(F.col("_new"))).select(
+        *keys, F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed")
+        .otherwise("changed").alias("change"))
+
+
 def state_by_step(df: DataFrame, keys: Sequence[str], step_col: str, payload: Sequence[str],
                   preference: Sequence[Column], ts_col: str = TS,
                   op_col: str = OP) -> DataFrame:

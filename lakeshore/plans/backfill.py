@@ -101,6 +101,34 @@ def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_refresh_counts(spark, source_dir)
 
 
+def revenue_restatements(spark: SparkSession, source_dir: str,
+                         schedule: RunSchedule = DEFAULT_SCHEDULE, today: dt.date = TODAY
+                         ) -> DataFrame:
+    """Closed months whose revenue or line count a daily run changed, before and after.
+
+    Every state of an order line adds to its month when a run loads it and
+    subtracts again when a later run replaces it; running totals of these
+    changes give each month's figures after every run that touched it.
+    """
+    spec = SPECS["silver_sales_info"]
+    lines = run_states(read_bronze(spark, source_dir, spec.source), spec, schedule, today)
+    amount = F.coalesce("state.sales_amount", F.lit(0))
+    steps = F.array(*[F.struct(F.col(step).alias("run"), (amount * sign).alias("revenue"), F.lit(sign).alias("lines"))
+                      for step, sign in (("from_step", 1), ("next_step", -1))])
+    moves = (lines.where("state.sales_order_date is not null")
+             .select(F.trunc("state.sales_order_date", "month").alias("order_month"), F.inline(steps))
+             .where("run is not null").groupBy("order_month", "run")
+             .agg(F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines")))
+    so_far = Window.partitionBy("order_month").orderBy("run")
+    totals = moves.select("*", *[F.sum(c).over(so_far).alias(f"{c}_after") for c in ("revenue", "lines")])
+    run_ts = schedule.run_ts(F.col("run"))
+    closed = F.add_months("order_month", 1).cast("timestamp") <= run_ts
+    return totals.where((F.col("run") > 0) & closed & ((F.col("revenue") != 0) | (F.col("lines") != 0))).select(
+        run_ts.alias("run_ts"), "order_month",
+        (F.col("revenue_after") - F.col("revenue")).alias("revenue_before"), "revenue_after",
+        (F.col("lines_after") - F.col("lines")).alias("lines_before"), "lines_after")
+
+
 # ---------------------------------------------------------------- run deltas
 
 def _key_text(keys: list[str]) -> F.Column:

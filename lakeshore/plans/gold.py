@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lakeshore.functions.cleanse import full_name
 from lakeshore.functions.keys import id_bucket, surrogate_key
 from lakeshore.plans.silver import SPECS, silver_from_source
+from lakeshore.sources.tables import stage
 
 DIM_CUSTOMER_COLUMNS = [
     "customer_key", "customer_id", "customer_number", "customer_firstname",
@@ -104,7 +105,7 @@ def order_lines(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
     s = sales
     return (s.join(products, s["sales_prd_key"] == products["product_number"], "left")
             .join(customers, s["sales_cst_id"] == customers["customer_id"], "left")
-            .select(F.col("sales_order_id").alias("order_id"), "sales_prd_key",
+            .select(F.col("sales_order_id").alias("order_id"), "sales_prd_key", "sales_cst_id",
                     F.col("sales_order_date").alias("order_date"),
                     F.col("sales_ship_date").alias("ship_date"),
                     F.col("sales_due_date").alias("due_date"),
@@ -217,6 +218,26 @@ def star_from_source(spark: SparkSession, source_dir: "str | Star") -> Star:
     return Star(LazyTables(list(SPECS), lambda n: silver_from_source(spark, source_dir, n)))
 
 
+def order_lines_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines with customer and product attributes in one flat table, written anew.
+
+    The line's own customer id and product number stay when no dimension row matches.
+    """
+    silver = star_from_source(spark, source_dir).silver
+    customers = customer_rows(silver["silver_customer_info"], silver["silver_erp_loc_a101"],
+                              silver["silver_erp_cust_az12"])
+    products = product_rows(silver["silver_product_info"], silver["silver_erp_px_cat_g1v2"])
+    lines = order_lines(silver["silver_sales_info"], customers, products)
+    wide = lines.select(
+        "order_id", F.col("sales_cst_id").alias("customer_id"),
+        F.col("sales_prd_key").alias("product_number"), "product_id", "order_date", "ship_date",
+        "due_date", "order_qty", "product_unit_price", "total_amount", "customer_fullname",
+        "customer_marital_status", "customer_gender", "customer_country", "customer_birth_date",
+        "product_name", "product_line", "product_cost", "product_category_name",
+        "product_subcategory_name")
+    return stage(spark, wide, "order-lines-wide")
+
+
 def dim_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer dimension rebuilt from the silver tables."""
     return star_from_source(spark, source_dir).dim_customers

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.operators.changes import differences
 from lakeshore.plans.gold import dim_customers, dim_products, fact_orders
 from lakeshore.plans.history import backfill_snapshot
 from lakeshore.plans.refresh import Warehouse, refresh, table_counts
@@ -17,7 +18,7 @@ from lakeshore.schemas import BRONZE_TABLES, SNAPSHOT_TABLE
 from lakeshore.session import fresh_dir
 from lakeshore.sources.bronze import read_bronze
 from lakeshore.sources.landing import land_changes, landing_summary, register_bronze
-from lakeshore.sources.tables import list_tables
+from lakeshore.sources.tables import list_tables, table_location
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -86,6 +87,28 @@ def catalog_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory(wh)
 
 
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild silver from all landed rows, then gold; every silver row that this changes.
+
+    The tables as the daily loads leave them lack rows that came late; the
+    rebuilt ones hold them. The stored customer history isn't touched.
+    """
+    wh = new_warehouse(spark, "full-refresh")
+    run = wh.schedule.runs - 1
+    refresh(spark, wh.root, source_dir, run, wh.schedule, ["land", "silver"], prefix=wh.prefix)
+    # The files of a replaced version stay readable at their own place.
+    before = {n: spark.read.parquet(table_location(spark, wh.qualified("silver", n))) for n in SPECS}
+    refresh(spark, wh.root, source_dir, run, wh.schedule, ["silver", "gold"], full_refresh=True, prefix=wh.prefix)
+    changes = []
+    for name, spec in SPECS.items():
+        old, new = (t.select(*OUTPUT_COLUMNS[name]) for t in (before[name], wh.read("silver", name)))
+        key, *subkey = [F.col(k).cast("string") for k in spec.keys]
+        changes.append(differences(old, new, spec.keys, ["dwh_create_date"]).select(
+            F.lit(name).alias("table_name"), key.alias("row_key"),
+            (subkey[0] if subkey else F.lit(None).cast("string")).alias("row_subkey"), "change"))
+    return _union(changes)
+
+
 #: Runs that took place in a schedule with missed days.
 RUNS_HELD = (0, 1, 5, 12, 40, 41, 90)
 

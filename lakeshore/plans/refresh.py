@@ -28,7 +28,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshore.operators.changes import FLOOR_TS, OP, SYNC, TS
+from lakeshore.operators.changes import FLOOR_TS, OP, SYNC, TS, latest_per_key, not_late
 from lakeshore.operators.quality import DataQualityError, raise_on_failures, run_checks
 from lakeshore.plans.gold import Star
 from lakeshore.plans.history import SNAPSHOT_COLUMNS, extend_snapshot
@@ -60,7 +60,7 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _hadoop_path(spark, path)
     return bool(fs.exists(p))
 
@@ -128,7 +128,7 @@ class Warehouse:
             for table in _subfolders(self.spark, f"{self.root}/{layer}"):
                 base = f"{self.root}/{layer}/{table}"
                 done = [v for v in _subfolders(self.spark, base)
-                        if v.startswith("v") and _exists(self.spark, f"{base}/{v}/_SUCCESS")]
+                        if v.startswith("v") and path_exists(self.spark, f"{base}/{v}/_SUCCESS")]
                 if done:
                     register_external(self.spark, self.qualified(layer, table),
                                       f"{base}/{max(done)}")
@@ -295,9 +295,9 @@ def load_silver(wh: Warehouse, name: str, run: int, state: dict,
     stamp = F.lit(wh.schedule.run_ts_value(run))
     if full_refresh or not wh.exists("silver", name) or name not in state:
         seen = bronze.where(F.col(SYNC) <= upto)
-        table = build_silver(seen, spec, wh.schedule, today)
+        table = build_silver(seen, spec, wh.schedule, today, include_late=full_refresh)
         if spec.name == "silver_product_info":
-            table = _with_raw_keys(seen, table, spec, today)
+            table = _with_raw_keys(seen if full_refresh else not_late(seen), table, spec, today)
         agg = seen.agg(F.max(TS).alias("h"), F.max(SYNC).alias("s")).first()
         state[name] = (_utc(agg["h"]) or FLOOR_TS, agg["s"])
         wh.publish("silver", name, table, run)
@@ -316,12 +316,10 @@ def load_silver(wh: Warehouse, name: str, run: int, state: dict,
     return True
 
 
-def _with_raw_keys(bronze: DataFrame, table: DataFrame, spec: SilverSpec, today: dt.date
+def _with_raw_keys(seen: DataFrame, table: DataFrame, spec: SilverSpec, today: dt.date
                    ) -> DataFrame:
     """Attach each product row's raw key (kept in storage for end-date upkeep)."""
-    from lakeshore.operators.changes import latest_per_key, not_late
-
-    raw = latest_per_key(cleaned_rows(not_late(bronze), spec, today), spec.keys, ["_raw_key"])
+    raw = latest_per_key(cleaned_rows(seen, spec, today), spec.keys, ["_raw_key"])
     return table.join(raw, spec.keys, "left").select(*OUTPUT_COLUMNS[spec.name], "_raw_key")
 
 
@@ -378,7 +376,9 @@ def refresh(spark: SparkSession, root: str, source_dir: str, run: int,
     exception in a step stops the later ones; a failed data check raises
     :class:`DataQualityError` after every table is written. A run may follow
     missed or failed ones: it loads all that is outstanding, and rebuilds gold
-    and the history whenever their silver tables have new versions.
+    and the history whenever their silver tables have new versions. With
+    ``full_refresh`` silver is rebuilt from all landed rows in one load, which
+    also recovers rows that came late.
     """
     wh = Warehouse(spark, root, schedule, prefix)
     result = RunResult(run, schedule.run_ts_value(run), {})

@@ -19,6 +19,7 @@ JOBS = {
     "dim_customers": gold.dim_customers_job,
     "dim_products": gold.dim_products_job,
     "fact_orders": gold.fact_orders_job,
+    "order_lines_wide": gold.order_lines_wide,
 }
 JOBS.update({name: getattr(analytics, name) for name in [
     "revenue_by_country_category", "monthly_revenue_by_product_line", "customer_lifetime_value",
