@@ -4,7 +4,8 @@ The test items form an inverted index with BM25 weights. Every passage of every
 training document is a query against it. An item's weights are scaled so that a
 passage holding all of its words scores 1; items from ``MIN_SCORE`` on are
 retrieved, and a hit counts if the passage also repeats the word order of both
-the item's question and its answer.
+the item's question and its answer. Case and punctuation attached to words are
+ignored on both sides.
 
 Postings are grouped into blocks of items, each with the largest weight a word
 has in it. Passages, and then blocks, whose sum of largest weights stays below
@@ -31,6 +32,8 @@ BLOCK_ITEMS = 16
 #: Items whose index is sent to the executors at once; more items take more passes.
 INDEX_ITEMS, INDEX_CHARS = 20_000, 20_000_000
 
+_ATTACHED = r"(?<=[\p{L}\p{M}\p{N}])\p{P}++|(?<!\p{P})\p{P}++(?=[\p{L}\p{M}\p{N}])"
+
 HITS = "array<struct<item_id: bigint, score: double, question_overlap: double, answer_overlap: double>>"
 
 
@@ -51,6 +54,16 @@ class ItemIndex:
     passage: int
 
 
+def folded(text: Column) -> Column:
+    """The text in one case, with spaces for punctuation that touches letters or digits.
+
+    Punctuation that stands alone stays a word. Upper case comes first, since some
+    letters, such as the German sharp s, only have a common form there. (Spark drops
+    an ``upper`` directly inside ``lower``.)
+    """
+    return F.lower(F.regexp_replace(F.upper(text), _ATTACHED, " "))
+
+
 def _hashed(texts: list[str]) -> list[np.ndarray]:
     out = []
     for _, data, bounds in slices(pa.array(texts, pa.string())):
@@ -196,8 +209,8 @@ def benchmark_hits(text: Column, items: DataFrame) -> Column:
     and NULL or empty texts, match nothing.
     """
     items = items.where("item_id is not null").select(
-        "item_id", F.coalesce("question", F.lit("")).alias("question"), "answer")
-    found = [F.arrow_udf(lambda texts, index=index: _hits(index, texts), HITS)(text) for index in _indexes(items)]
+        "item_id", folded(F.coalesce("question", F.lit(""))).alias("question"), folded(F.col("answer")).alias("answer"))
+    found = [F.arrow_udf(lambda texts, index=index: _hits(index, texts), HITS)(folded(text)) for index in _indexes(items)]
     return F.concat(*found) if found else F.array().cast(HITS)
 
 

@@ -86,6 +86,16 @@ def test_decontamination_finds_planted_items(spark, docs, texts):
     assert {(0, 1), (6, 1), (1, 2), (7, 2)} <= found and not {i for _, i in found} - {1, 2}
 
 
+def test_decontamination_ignores_case_and_attached_punctuation(spark):
+    # Made-up questions for this test.
+    items = [(1, "Welche Straße führt (von Köln) nach Süden?", None), (2, "what is 7 - 4, written as a word?", None)]
+    texts = ["xx WELCHE STRASSE FÜHRT VON KÖLN NACH SÜDEN xx", "xx What is '7 - 4' written as a word xx", "-" * 200_000]
+    table = spark.createDataFrame(items, "item_id bigint, question string, answer string")
+    docs = spark.createDataFrame([*enumerate(texts, 1)], "doc_id int, text string")
+    hits = docs.select("doc_id", decontamination.benchmark_hits(F.col("text"), table)["item_id"].alias("items"))
+    assert {r.doc_id: r["items"] for r in hits.collect()} == {1: [1], 2: [2], 3: []}
+
+
 def test_top_k_matches_full_sort(spark):
     rng = np.random.default_rng(3)
     vectors = [[float(x) for x in v] for v in rng.normal(size=(300, 8))] + [[0.5] * 8] * 40
