@@ -19,6 +19,8 @@ from lakeshore.llm.spans import SPAN, count_of, listed, matches
 THRESHOLD = 0.5
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.3
+#: Longer than any account number with a space before each character, and one more.
+WHOLE_CHARS = 80
 
 
 def digits(match: Column) -> Column:
@@ -48,11 +50,24 @@ class Kind:
     score: float
     valid: Callable[[Column], Column] | None = None
     context: str = ""
+    #: If given, ``pattern`` matches only the beginning, and this the whole from there on.
+    whole: str = ""
 
 
+#: Countries by the length of their account numbers (IBAN).
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+IBAN = r"\b(?:%s)\b" % "|".join(
+    rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_LENGTHS.items())
+
 # Runs start where the last match ended or where no earlier character of the same
 # run stands, and never give characters back: the matches stay the same, and long
-# runs of digits or letters are read once.
+# runs of digits or letters are read once. An account number is proposed by its
+# first four characters, so that a wrong proposal hides no number that begins in it.
 KINDS = [
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", 1.0),
     Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}", ".", 1.0,
@@ -61,17 +76,28 @@ KINDS = [
     Kind("card", r"[0-9](?:[\x20-]?[0-9]){13,}+", "", 1.0,
          lambda m: (F.length(digits(m)) <= 19) & luhn(m)),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", 1.0, lambda m: F.length(digits(m)).between(10, 15)),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+\b", "", 0.7,
-         mod_97, r"(?i)iban|account|konto|compte|cuenta"),
+    Kind("iban", rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?={IBAN})[A-Z0-9]{{4}}", "", 0.7,
+         mod_97, r"(?i)iban|account|konto|compte|cuenta", IBAN),
     Kind("national_id", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", "-", 0.3, None, r"(?i)\bssn\b|social security"),
 ]
 
 
+def extended(text: Column, span: Column, whole: str) -> Column:
+    """The span with all that ``whole`` matches from its start on; an empty match if nothing."""
+    ahead = F.substr(text, (span["start"] + 1).cast("int"), F.lit(WHOLE_CHARS))
+    match = F.regexp_extract(ahead, "^" + whole, 0)
+    return F.struct(span["kind"].alias("kind"), span["start"].alias("start"),
+                    (span["start"] + F.length(match)).alias("end"), match.alias("match"))
+
+
 def personal_data(text: Column) -> Column:
     """All spans of personal data in a whole text: an array, empty for NULL."""
     def scored(kind: Kind) -> Column:
-        spans = matches(text, kind.pattern, kind.name, kind.valid,
+        spans = matches(text, kind.pattern, kind.name, None if kind.whole else kind.valid,
                         text.contains(kind.sign) if kind.sign else text.isNotNull())
+        if kind.whole:
+            spans = F.filter(F.transform(spans, lambda s: extended(text, s, kind.whole)),
+                             lambda s: (s["match"] != "") & kind.valid(s["match"]))
         if not kind.context:
             return spans
 

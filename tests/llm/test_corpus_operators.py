@@ -149,6 +149,18 @@ def test_personal_data_spans_and_redaction(spark):
     assert got[None] == ("", None) and got["ssn 123-45-6789"][1] == "ssn <national_id>"
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Made-up sentences around the published example numbers.
+    cases = {"IBAN DE89370400440532013000 Bitte": "5:27", "IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX": "5:32",
+             "IBAN GB82WEST12345698765432 12 May": "5:27", "DE12 34 DE89 3704 0044 0532 0130 00": "8:35",
+             "NO93 8601 1117 947 MT84 MALT 0110 0001 2345 MTLC AST0 01S": "0:18,19:57",
+             "DE89370400440532013000X": "", "DE89 3704 0044 0532 0130 01 X": ""}
+    table = spark.createDataFrame([(t,) for t in cases], "text string")
+    spans = F.filter(personal_data.personal_data(F.col("text")), lambda s: s["kind"] == "iban")
+    got = {r.text: ",".join(f"{s.start}:{s.end}" for s in r.spans) for r in table.select("text", spans.alias("spans")).collect()}
+    assert got == cases
+
+
 def test_secrets_and_their_trigram_queries(spark):
     # Made-up credentials for this test.
     cases = {"Api_Key = 'abcdef1' token=abc": ["assign"], "xAKIA" + "Z" * 16: ["access"], "0f" * 12: ["hex"], "plain": []}
