@@ -7,8 +7,10 @@ share a draw with the probability of their weighted Jaccard similarity. Draws
 are banded; documents that share a band are compared with two of its members on
 their whole texts, and confirmed links are joined into classes.
 
-Equal texts are put together first, and a band of any size yields at most two
-comparisons per member, so large groups of copies cost no more than their rows.
+Members of a band that are still in different classes are then compared with each
+other, unless coarse sums of their weights already rule out that they are similar.
+Equal texts are put together first, and members of one class need no more
+comparisons, so large groups of copies cost little more than their rows.
 """
 
 from __future__ import annotations
@@ -31,6 +33,10 @@ SAMPLES, BAND_ROWS = 64, 4
 #: A shingle found nowhere else weighs up to this much more than one found everywhere.
 #: Kept small: what a large family of edited copies shares is common because of the family.
 RARITY = 0.25
+#: Shingles are dealt into this many parts, whose weights bound a similarity from above.
+PARTS = 128
+#: About how many members of a band are held against as many others at once.
+BLOCK = 512
 _BINS = 1 << 16
 _DRAWS = 1 << 16
 _LEVELS_PER_E = 16
@@ -119,16 +125,21 @@ def weighted_samples(own: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return mix(own[winner] ^ mix(t.astype(np.uint64)))
 
 
-def _bands(weigh: Weigher):
-    def bands(texts: pa.Array) -> pa.Array:
+def _signature(weigh: Weigher):
+    """A text's bands, and the weight of its shingles in each of ``PARTS`` parts."""
+    def signature(texts: pa.Array) -> pa.Array:
         out: list = [None] * len(texts)
+        parts = np.zeros((len(texts), PARTS), np.float32)
         for i, own, counts in shingles(texts):
             if len(own):
-                drawn = weighted_samples(own, weigh(own, counts)).reshape(-1, BAND_ROWS)
+                weights = weigh(own, counts)
+                parts[i] = np.bincount((own >> np.uint64(20)).astype(np.int64) % PARTS, weights, PARTS)
+                drawn = weighted_samples(own, weights).reshape(-1, BAND_ROWS)
                 places = np.arange(1, drawn.size + 1, dtype=np.uint64).reshape(drawn.shape)
                 out[i] = mix(np.bitwise_xor.reduce(mix(drawn + places), axis=1)).view(np.int64)
-        return pa.array(out, pa.list_(pa.int64()))
-    return F.arrow_udf(bands, "array<bigint>")
+        sums = pa.ListArray.from_arrays(np.arange(0, parts.size + 1, PARTS, dtype=np.int32), parts.ravel())
+        return pa.StructArray.from_arrays([pa.array(out, pa.list_(pa.int64())), sums], ["bands", "parts"])
+    return F.arrow_udf(signature, "struct<bands: array<bigint>, parts: array<float>>")
 
 
 def _similarity(weigh: Weigher):
@@ -164,6 +175,60 @@ def _candidates(texts: DataFrame) -> DataFrame:
         F.greatest("leader", "other").alias("member"), F.least("leader", "other").alias("head")).distinct()
 
 
+def _possible(block: pa.Table) -> pa.Table:
+    """Pairs of a block's members in different classes whose weights allow a link.
+
+    What two texts share in a part is at most the smaller of their weights there.
+    A pair is returned only for the first band it shares.
+    """
+    block = block.combine_chunks()
+    parts, bands = (block[c].combine_chunks().flatten().to_numpy().reshape(len(block), -1) for c in ("parts", "bands"))
+    group = block["class"].combine_chunks().dictionary_encode().indices.to_numpy()
+    seat, band = block["seat"].to_numpy(), block["band"][0].as_py()
+    within = block["low"][0].as_py() == block["high"][0].as_py()
+    total, left, right = parts.sum(1, dtype=float), [], []
+    for i in range(len(block) - 1):
+        j = np.arange(i + 1, len(block))
+        j = j[(group[j] != group[i]) & (within | (seat[j] != seat[i]))]
+        j = j[np.minimum(total[j], total[i]) >= (SIMILARITY - 1e-4) * np.maximum(total[j], total[i])]
+        same = bands[j] == bands[i]
+        j = j[bands[i][same.argmax(1)] == band] if len(j) else j
+        shared = np.minimum(parts[j], parts[i]).sum(1, dtype=float)
+        j = j[shared >= (SIMILARITY - 1e-4) * (total[j] + total[i] - shared)]
+        left.append(np.full(len(j), i))
+        right.append(j)
+    left, right = (np.concatenate([np.empty(0, np.int64), *x]) for x in (left, right))
+    return pa.table({"member": block["leader"].take(pa.array(left)), "head": block["leader"].take(pa.array(right))})
+
+
+def _open_pairs(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """All pairs of texts that share a band, are in different classes and may be similar.
+
+    Large bands are cut into blocks, and every two blocks meet in a group of their own.
+    """
+    key = texts.schema["leader"].dataType.simpleString()
+    own = texts.join(classes.withColumnRenamed("id", "leader"), "leader", "left").select(
+        "leader", F.coalesce("component", "leader").alias("class"), F.explode("bands").alias("band"))
+    open_bands = own.groupBy("band").agg(
+        F.min("class").alias("least"), F.max("class").alias("most"), F.count("*").alias("n")).where(
+        "least < most").select("band", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    seats = own.join(open_bands, "band").withColumn("seat", F.pmod(F.xxhash64("leader"), "blocks"))
+    met = seats.join(texts.select("leader", "bands", "parts"), "leader").withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    return met.select("leader", "class", "band", "bands", "parts", "seat", F.least("seat", "other").alias("low"),
+                      F.greatest("seat", "other").alias("high")).groupBy("band", "low", "high").applyInArrow(
+        _possible, f"member {key}, head {key}").select(
+        F.greatest("member", "head").alias("member"), F.least("member", "head").alias("head"))
+
+
+def _compared(docs: DataFrame, pairs: DataFrame, weigh: Weigher) -> DataFrame:
+    """The pairs with the similarity of their whole texts."""
+    return (docs.withColumnsRenamed({"id": "member", "text": "left"})
+            .join(pairs.hint("shuffle_hash"), "member")
+            .join(docs.withColumnsRenamed({"id": "head", "text": "right"}), "head")
+            .select("head", "member", _similarity(weigh)("left", "right").alias("similarity")))
+
+
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The class of every document: ``key`` and ``class_id``, its smallest member.
 
@@ -174,20 +239,20 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     """
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id is not null")
     weigh = Weigher(document_frequencies(docs))
-    signed = docs.select("id", F.sha2("text", 256).alias("same"), _bands(weigh)("text").alias("bands")
+    signed = docs.select("id", F.sha2("text", 256).alias("same"), _signature(weigh)("text").alias("signature")
                          ).checkpoint()
     first = signed.where("same is not null").groupBy("same").agg(
-        F.min("id").alias("leader"), F.count("*").alias("n"), F.first("bands").alias("bands"))
+        F.min("id").alias("leader"), F.count("*").alias("n"), F.first("signature").alias("signature")
+    ).select("same", "leader", "n", "signature.*")
     copies = signed.join(first.where("n > 1").select("same", "leader"), "same").where("id > leader")
 
-    pairs = _candidates(first)
-    checked = (docs.withColumnsRenamed({"id": "member", "text": "left"})
-               .join(pairs.hint("shuffle_hash"), "member")
-               .join(docs.withColumnsRenamed({"id": "head", "text": "right"}), "head")
-               .select("head", "member", _similarity(weigh)("left", "right").alias("similarity")))
-    links = checked.where(F.col("similarity") >= SIMILARITY).select("head", "member").union(
-        copies.select("leader", "id"))
-    classes = components(links)
+    checked = _compared(docs, _candidates(first), weigh).checkpoint()
+    similar = F.col("similarity") >= SIMILARITY
+    classes = components(checked.where(similar).select("head", "member").union(copies.select("leader", "id")))
+    further = _open_pairs(first, classes).join(checked, ["head", "member"], "left_anti").checkpoint()
+    if not further.isEmpty():
+        links = _compared(docs, further, weigh).where(similar).select("head", "member")
+        classes = components(links.union(classes.select("component", "id")))
     return signed.select("id").distinct().join(classes, "id", "left").select(
         F.col("id").alias(key), F.coalesce("component", "id").alias("class_id"))
 

@@ -63,6 +63,31 @@ def test_edited_copies_meet_through_their_original(spark):
     assert {r.class_id for r in classes.collect()} == {0}
 
 
+def test_all_similar_texts_that_share_a_band_are_joined(spark):
+    rng = random.Random(3)
+    rows = []
+    for family in range(40):
+        original = _text(rng, 200).split()
+        for _ in range(12):
+            words = list(original)
+            for at in rng.sample(range(200), 3):
+                words[at] = "edited"
+            rows.append((len(rows), family, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id int, family int, text string")
+    weigh = near_duplicates.Weigher(near_duplicates.document_frequencies(docs))
+    signed = docs.withColumn("bands", near_duplicates._signature(weigh)("text")["bands"]).cache()
+    pairs = signed.alias("a").join(signed.alias("b"), "family").where(
+        "a.doc_id < b.doc_id and arrays_overlap(a.bands, b.bands)").select(
+        "a.doc_id", F.col("b.doc_id").alias("other"), near_duplicates._similarity(weigh)("a.text", "b.text").alias("s"))
+    want = list(range(len(rows)))
+    for a, b, similarity in pairs.collect():
+        if similarity >= near_duplicates.SIMILARITY and want[a] != want[b]:
+            least, most = sorted((want[a], want[b]))
+            want = [least if c == most else c for c in want]
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == dict(enumerate(want))
+
+
 def test_repeated_passages_match_window_search(docs, texts):
     first: dict[tuple, int] = {}
     words = [WORD.findall(t or "") for t in texts]
