@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm.decontamination import benchmark_hits, benchmark_items
-from lakeshore.llm.language import fit, identify
+from lakeshore.llm.language import clear_score, fit, held_out, identify
 from lakeshore.llm.mixing import curriculum, mix, training_order
 from lakeshore.llm.near_duplicates import one_per_class
 from lakeshore.llm.sharding import hilbert_shards
@@ -34,8 +34,20 @@ def _restored(work: DataFrame, docs: DataFrame) -> list:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told because they have no letters."""
-    return docs.where(identify(F.col("text"), fit(docs))["language"] != "und")
+    """Drop documents without letters and those whose language can't be told.
+
+    A text counts as ambiguous below the score that labelled texts kept from
+    training reach. It stays if its own label agrees with the guess or names a
+    language the model doesn't know. Without any labels, all texts with letters stay.
+    """
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    kept_back = F.coalesce(held_out(F.col("doc_id")), F.lit(False))
+    model = fit(lettered.where(~kept_back))
+    if not model.languages:
+        return lettered
+    guess = identify(F.col("text"), model, clear_score(lettered.where(kept_back & F.col("lang").isNotNull()), model))
+    labelled = (guess["language"] == F.col("lang")) | ~F.col("lang").isin(model.languages)
+    return lettered.where(~guess["ambiguous"] | F.coalesce(labelled, F.lit(False)))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -25,6 +25,8 @@ from lakeshore.llm.totals import corpus_counts
 BINS = 1 << 14
 SMOOTHING = 0.5
 AMBIGUOUS_BELOW = 0.1
+#: Share of rightly guessed texts that a threshold learned from them may call ambiguous.
+LEFT_OUT = 0.001
 _FOLD = np.full(256, 32, np.uint32)
 _FOLD[128:] = np.arange(128, 256)
 _FOLD[97:123] = _FOLD[65:91] = np.arange(97, 123)
@@ -94,7 +96,7 @@ def fit(rows: DataFrame, text: str = "text", label: str = "lang") -> LanguageMod
                          trust / np.maximum(trust.sum(1, keepdims=True), 1e-9))
 
 
-def identify(text: Column, model: LanguageModel) -> Column:
+def identify(text: Column, model: LanguageModel, ambiguous_below: float = AMBIGUOUS_BELOW) -> Column:
     """Guess the language of whole texts: a struct of language, score and ambiguity.
 
     ``score`` (0 to 1) says how much farther the second-best codeword is. A text
@@ -113,7 +115,7 @@ def identify(text: Column, model: LanguageModel) -> Column:
             score[i] = 1.0 if len(order) < 2 else (loss[order[1]] - loss[order[0]]) / loss[order].sum()
         names = pa.array(model.languages, pa.string()).take(pa.array(best))
         return pa.StructArray.from_arrays(
-            [names, pa.array(score), pa.array(score < AMBIGUOUS_BELOW)],
+            [names, pa.array(score), pa.array(score < ambiguous_below)],
             ["language", "score", "ambiguous"])
 
     unknown = F.struct(F.lit("und").alias("language"), F.lit(0.0).alias("score"),
@@ -124,6 +126,14 @@ def identify(text: Column, model: LanguageModel) -> Column:
     return F.when(known, F.arrow_udf(guess, GUESS)(text)).otherwise(unknown)
 
 
+def clear_score(rows: DataFrame, model: LanguageModel, text: str = "text", label: str = "lang") -> float:
+    """The score that nearly all rightly guessed texts of ``rows`` reach; ``rows`` are not the training rows."""
+    guessed = rows.select(F.col(label).alias("l"), identify(F.col(text), model).alias("g"))
+    right = F.when(F.col("g.language") == F.col("l"), F.col("g.score"))
+    least = guessed.agg(F.percentile_approx(right, LEFT_OUT, 10_000)).first()[0]
+    return AMBIGUOUS_BELOW if least is None else least
+
+
 def held_out(key: Column) -> Column:
     """One row in five, chosen by its key, is kept from training."""
     return F.crc32(key.cast("string")) % 5 == 0

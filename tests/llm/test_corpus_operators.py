@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lakeshore.llm import decontamination, language, mixing, near_duplicates, personal_data
 from lakeshore.llm import quality, repeats, secrets, sharding, top_k
 
@@ -205,6 +206,19 @@ def test_language_on_held_out_rows(spark, sf_mid):
     assert {r[0] for r in odd.select(language.identify(F.col("text"), none)["language"]).collect()} == {"und"}
 
 
+def test_ambiguous_texts_leave_and_clean_ones_stay(spark, sf_mid):
+    docs = spark.read.parquet(f"{sf_mid}/documents.parquet").select("doc_id", "text", "lang")
+    # Made-up random letters for this test, in no language.
+    noise = spark.createDataFrame([(-i, "".join(random.Random(i).choices("bcdfghjklmnpqrstvwxz ", k=600)), None)
+                                   for i in range(1, 41)], docs.schema)
+    kept = corpus_pipeline.known_language(spark, docs.union(noise), sf_mid)
+    lettered = docs.where(F.col("text").rlike(r"\p{L}")).count()
+    assert kept.where("doc_id >= 0").count() >= 0.995 * lettered
+    assert kept.where("doc_id < 0").count() <= 20
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, unlabelled, sf_mid).count() == lettered
+
+
 def test_resampling_prefers_good_documents(spark, sf_mid):
     rows = quality.document_resampling(spark, sf_mid)
     assert rows.where("selected").count() == int(rows.count() * quality.KEEP)
