@@ -32,6 +32,7 @@ from lakeshore.plans.gold import DIM_CUSTOMER_COLUMNS
 from lakeshore.plans.schedule import DEFAULT_SCHEDULE, TODAY, RunSchedule
 from lakeshore.plans.silver import SPECS, SilverSpec, cleaned_rows
 from lakeshore.sources.bronze import read_bronze
+from lakeshore.sources.keyed import CHANGE, with_changes
 
 TRACKED = ["customer_marital_status", "customer_gender", "customer_country"]
 _TRACKED_SOURCES = ["cst_marital_status", "cst_gender", "customer_country"]
@@ -54,16 +55,16 @@ def _differs(cols: Sequence[str], left: str, right: str) -> Column:
 
 # ---------------------------------------------------------------- daily step
 
-def extend_snapshot(history: DataFrame | None, current: DataFrame, run_ts: dt.datetime,
-                    key: str = "customer_id", tracked: Sequence[str] = TRACKED,
-                    check: bool = True) -> DataFrame:
-    """The history after one run, given the complete current dimension.
+def snapshot_changes(history: DataFrame, current: DataFrame, run_ts: dt.datetime,
+                     key: str = "customer_id", tracked: Sequence[str] = TRACKED,
+                     check: bool = True) -> DataFrame:
+    """What one run changes in the history, given the complete current dimension.
 
     New keys open a version at ``run_ts``. An open version whose tracked columns
     differ (NULL equal to NULL) is closed at ``run_ts`` and a new one opened; an
-    open version whose key is missing from ``current`` is closed. Otherwise
-    nothing changes, and untracked columns keep their old values. Closed
-    versions never change. NULL keys are not tracked.
+    open version whose key is missing from ``current`` is closed. NULL keys are
+    not tracked. Returns opened (``_change`` is ``added``) and closed versions
+    (``changed``) and nothing else, so a run's work doesn't grow with the history.
 
     With ``check``, a run time earlier than the latest stored one and duplicate
     input keys are rejected. ``current`` must be the whole dimension: a key
@@ -71,29 +72,38 @@ def extend_snapshot(history: DataFrame | None, current: DataFrame, run_ts: dt.da
     """
     cur = current.where(F.col(key).isNotNull()).select(*DIM_CUSTOMER_COLUMNS)
     ts = F.lit(run_ts)
-    if history is None:
-        if check:
-            _reject_duplicates(cur, key)
-        return cur.withColumn("valid_from", ts).withColumn("valid_to", F.lit(None).cast("timestamp"))
     if check:
         _reject_duplicates(cur, key)
         if not history.where(F.greatest("valid_from", "valid_to") > ts).isEmpty():
             raise SnapshotError(f"run time {run_ts} is earlier than the stored history")
-    closed = history.where(F.col("valid_to").isNotNull())
-    open_ = history.where(F.col("valid_to").isNull()).alias("h")
-    c = cur.alias("c")
-    joined = open_.join(c, F.col(f"h.{key}") == F.col(f"c.{key}"), "full")
+    open_ = history.where(F.col("valid_to").isNull())
+    joined = open_.alias("h").join(cur.alias("c"), F.col(f"h.{key}") == F.col(f"c.{key}"), "full")
     has_h, has_c = F.col(f"h.{key}").isNotNull(), F.col(f"c.{key}").isNotNull()
-    changed = has_h & has_c & _differs(tracked, "h", "c")
-    keep_open = joined.where(has_h & has_c & ~changed).select("h.*")
-    close = joined.where(has_h & (~has_c | changed)).select(
-        *[F.col(f"h.{x}") for x in DIM_CUSTOMER_COLUMNS], F.col("h.valid_from"),
-        ts.alias("valid_to"))
-    open_new = joined.where(has_c & (~has_h | changed)).select(
-        *[F.col(f"c.{x}") for x in DIM_CUSTOMER_COLUMNS], ts.alias("valid_from"),
-        F.lit(None).cast("timestamp").alias("valid_to"))
-    return (closed.unionByName(keep_open).unionByName(close).unionByName(open_new)
-            .select(*SNAPSHOT_COLUMNS))
+    changed = _differs(tracked, "h", "c")
+
+    def version(side: str, start: Column, end: Column, change: str) -> Column:
+        return F.struct(*[F.col(f"{side}.{x}").alias(x) for x in DIM_CUSTOMER_COLUMNS],
+                        start.alias("valid_from"), end.alias("valid_to"), F.lit(change).alias(CHANGE))
+
+    versions = F.array(
+        F.when(has_h & (~has_c | changed), version("h", F.col("h.valid_from"), ts, "changed")),
+        F.when(has_c & (~has_h | changed), version("c", ts, F.lit(None).cast("timestamp"), "added")))
+    return joined.select(F.inline(F.filter(versions, lambda v: v.isNotNull())))
+
+
+def extend_snapshot(history: DataFrame | None, current: DataFrame, run_ts: dt.datetime,
+                    key: str = "customer_id", tracked: Sequence[str] = TRACKED,
+                    check: bool = True) -> DataFrame:
+    """The whole history after one run, see :func:`snapshot_changes`.
+
+    Versions that stay open keep their old untracked columns, and closed versions
+    never change.
+    """
+    if history is None:
+        history = current.limit(0).select(*DIM_CUSTOMER_COLUMNS).withColumns(
+            {c: F.lit(None).cast("timestamp") for c in ("valid_from", "valid_to")})
+    changes = snapshot_changes(history, current, run_ts, key, tracked, check)
+    return with_changes(history, changes, [key, "valid_from"]).select(*SNAPSHOT_COLUMNS)
 
 
 def _reject_duplicates(cur: DataFrame, key: str) -> None:

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from lakeshore.operators.changes import differences
 from lakeshore.plans.gold import dim_customers, dim_products, fact_orders
 from lakeshore.plans.history import backfill_snapshot
-from lakeshore.plans.refresh import Warehouse, refresh, table_counts
+from lakeshore.plans.refresh import Warehouse, land_run, load_silver, run_steps, table_counts
 from lakeshore.plans.silver import OUTPUT_COLUMNS, SPECS, build_silver
 from lakeshore.schemas import BRONZE_TABLES, SNAPSHOT_TABLE
 from lakeshore.session import fresh_dir
 from lakeshore.sources.bronze import read_bronze
 from lakeshore.sources.landing import land_changes, landing_summary, register_bronze
-from lakeshore.sources.tables import list_tables, table_location
+from lakeshore.sources.tables import list_tables
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -95,10 +95,9 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     wh = new_warehouse(spark, "full-refresh")
     run = wh.schedule.runs - 1
-    refresh(spark, wh.root, source_dir, run, wh.schedule, ["land", "silver"], prefix=wh.prefix)
-    # The files of a replaced version stay readable at their own place.
-    before = {n: spark.read.parquet(table_location(spark, wh.qualified("silver", n))) for n in SPECS}
-    refresh(spark, wh.root, source_dir, run, wh.schedule, ["silver", "gold"], full_refresh=True, prefix=wh.prefix)
+    run_steps(wh, source_dir, run, ["land", "silver"])
+    before = {n: wh.read("silver", n) for n in SPECS}  # stays readable when replaced
+    run_steps(wh, source_dir, run, ["silver", "gold"], full_refresh=True)
     changes = []
     for name, spec in SPECS.items():
         old, new = (t.select(*OUTPUT_COLUMNS[name]) for t in (before[name], wh.read("silver", name)))
@@ -117,7 +116,7 @@ def replay_runs(wh: Warehouse, source_dir: str, runs: Iterable[int]) -> DataFram
     """Refresh a warehouse run by run; every table's row count after each run."""
     rows = []
     for run in runs:
-        result = refresh(wh.spark, wh.root, source_dir, run, wh.schedule, fail_on_checks=False, prefix=wh.prefix)
+        result = run_steps(wh, source_dir, run, fail_on_checks=False)
         rows += [(result.run_ts, table, count) for table, count in table_counts(wh).items()]
     return wh.spark.createDataFrame(rows, "run_ts timestamp, table_name string, rows bigint")
 
@@ -125,3 +124,26 @@ def replay_runs(wh: Warehouse, source_dir: str, runs: Iterable[int]) -> DataFram
 def refresh_after_missed_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts after each run when days were missed and the next run caught up."""
     return replay_runs(new_warehouse(spark, "missed-runs"), source_dir, RUNS_HELD)
+
+
+#: Runs a week apart, the last of them the last of the schedule.
+WEEKLY_RUNS = range(6, 91, 7)
+
+
+def sales_change_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What weekly loads of sales changes did to the stored silver table, and how many rows they wrote.
+
+    The first load writes the table, each later one only the rows that it adds,
+    changes or removes. Counts are read back from the table and from the load's files.
+    """
+    wh, name, state, rows = new_warehouse(spark, "sales-merge"), "silver_sales_info", {}, []
+    for number, run in enumerate(WEEKLY_RUNS, 1):
+        land_run(wh, source_dir, run, ["sales_info"])
+        load_silver(wh, name, run, state)
+        wh.save_state(state, run)
+        table, total = wh.keyed[name], wh.read("silver", name).count()
+        load = wh.schedule.last_sync("crm", run)
+        counts = table.load_counts(load) if load in table.loads else {} if table.loads else {"added": total}
+        rows.append((number, total, *[counts.get(c, 0) for c in ("added", "changed", "removed")], sum(counts.values())))
+    return spark.createDataFrame(rows, "load_no int, rows bigint, inserted_keys bigint, updated_keys bigint, "
+                                       "removed_keys bigint, rows_written bigint")

@@ -6,14 +6,15 @@ tables are written. Every table lives in a :class:`Warehouse` under its
 layer's database. A rerun of the same run finds no new syncs and changes
 nothing.
 
-Silver loads are incremental and never reread bronze. A row is loaded only if
+Silver loads are incremental: they never reread bronze, and they write only the
+rows that a batch changes (:mod:`lakeshore.sources.keyed`). A row is loaded only if
 it is stamped after the high-water mark of its sync, so every loaded row is
 later than everything loaded before it. Hence a key touched by a batch is
 settled by the batch alone: for recency-ranked tables the batch's latest row
 (or its delete) wins; for customers, a delete in the batch restarts the key
 from the batch's rows after it, otherwise the stored row competes with the
-batch's best row. Product end dates are then recomputed over the raw product
-key groups.
+batch's best row. Product end dates are then recomputed for the raw product
+keys that the batch touches. The customer history is stored in the same way.
 """
 
 from __future__ import annotations
@@ -21,17 +22,17 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators.changes import FLOOR_TS, OP, SYNC, TS, latest_per_key, not_late
 from lakeshore.operators.quality import DataQualityError, raise_on_failures, run_checks
-from lakeshore.plans.gold import Star
-from lakeshore.plans.history import SNAPSHOT_COLUMNS, extend_snapshot
+from lakeshore.plans.gold import Star, fact_orders
+from lakeshore.plans.history import SNAPSHOT_COLUMNS, extend_snapshot, snapshot_changes
 from lakeshore.plans.quality import SUITE
 from lakeshore.plans.schedule import DEFAULT_SCHEDULE, TODAY, RunSchedule
 from lakeshore.plans.silver import (OUTPUT_COLUMNS, SPECS, SilverSpec, build_silver,
@@ -39,12 +40,19 @@ from lakeshore.plans.silver import (OUTPUT_COLUMNS, SPECS, SilverSpec, build_sil
 from lakeshore.schemas import BRONZE_TABLES, SILVER_OF, SNAPSHOT_TABLE, SOURCE_SYSTEM
 from lakeshore.session import prepare
 from lakeshore.sources.bronze import read_bronze
+from lakeshore.sources.keyed import CHANGE, KeyedTable, key_match, newest_version, with_changes
 from lakeshore.sources.landing import land_changes, read_landed, register_bronze
 from lakeshore.sources.tables import (drop_registered, ensure_database, is_registered, qualify_path,
-                                      register_external, table_location, write_parquet)
+                                      register_external, register_view, stage, subfolders,
+                                      table_location, write_parquet)
 
 STEPS = ("land", "silver", "gold", "snapshot", "checks")
 GOLD = ("dim_customers", "dim_products", "fact_orders")
+#: Tables that loads change row by row, with their keys. The others are replaced as a whole.
+KEYS = {name: tuple(spec.keys) for name, spec in SPECS.items()} | {
+    SNAPSHOT_TABLE: ("customer_id", "valid_from")}
+#: Loads after which the changes are folded into a new full copy.
+FOLD_AFTER = 30
 
 
 def _utc(ts: dt.datetime | None) -> dt.datetime | None:
@@ -54,27 +62,11 @@ def _utc(ts: dt.datetime | None) -> dt.datetime | None:
     return ts.astimezone(dt.timezone.utc)
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_path(spark, path)
-    return bool(fs.exists(p))
-
-
-def _subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly below ``path`` (none if it does not exist)."""
-    fs, p = _hadoop_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
-
-
-def _key_cond(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+def together(work: Callable, items: Iterable) -> list:
+    """Run ``work`` on all items at once; Spark shares the cluster among their jobs."""
+    items = list(items)
+    with ThreadPoolExecutor(max(1, len(items))) as pool:
+        return list(pool.map(work, items))
 
 
 @dataclass
@@ -84,8 +76,9 @@ class Warehouse:
     ``root/bronze/<table>`` holds landed changes; every silver, gold and
     history table version is a new folder
     ``root/<layer>/<table>/v<write time>-r<run>-<id>``
-    and the catalog entry is moved to it once written. ``root/state`` keeps,
-    per silver table, the high-water mark and last loaded sync.
+    and the catalog entry is moved to it once written. Loads of a keyed table
+    add their changes to its newest version. ``_load_state`` keeps, per silver
+    table, the high-water mark and last loaded sync.
     """
 
     spark: SparkSession
@@ -93,6 +86,8 @@ class Warehouse:
     schedule: RunSchedule = DEFAULT_SCHEDULE
     prefix: str = ""
     layers: dict[str, str] = field(default_factory=dict)
+    keyed: dict[str, KeyedTable] = field(default_factory=dict, repr=False)
+    frames: dict[KeyedTable, DataFrame] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         prepare(self.spark)
@@ -120,18 +115,25 @@ class Warehouse:
                 if is_registered(self.spark, name) and \
                         not (table_location(self.spark, name) or "").startswith(mine):
                     drop_registered(self.spark, name)
-        for table in _subfolders(self.spark, f"{self.root}/bronze"):
+        for table in subfolders(self.spark, f"{self.root}/bronze"):
             if table in BRONZE_TABLES:
                 register_bronze(self.spark, table, self.bronze_path(table),
                                 self.layers["bronze"], f"{self.root}/bronze")
         for layer in ("silver", "gold"):
-            for table in _subfolders(self.spark, f"{self.root}/{layer}"):
-                base = f"{self.root}/{layer}/{table}"
-                done = [v for v in _subfolders(self.spark, base)
-                        if v.startswith("v") and path_exists(self.spark, f"{base}/{v}/_SUCCESS")]
-                if done:
-                    register_external(self.spark, self.qualified(layer, table),
-                                      f"{base}/{max(done)}")
+            for table in subfolders(self.spark, f"{self.root}/{layer}"):
+                folder = f"{self.root}/{layer}/{table}"
+                if table in KEYS:
+                    stored = KeyedTable.newest(self.spark, folder, KEYS[table])
+                    if stored:
+                        self._show(layer, table, stored)
+                elif version := newest_version(self.spark, folder):
+                    register_external(self.spark, self.qualified(layer, table), version)
+
+    def _show(self, layer: str, table: str, version: KeyedTable) -> None:
+        """Let readers see this version of a keyed table."""
+        if version != self.keyed.get(table):
+            register_view(self.spark, self.qualified(layer, table), version.sql())
+            self.keyed[table] = version
 
     def bronze_path(self, table: str) -> str:
         return f"{self.root}/bronze/{table}"
@@ -143,7 +145,13 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.layers[layer]}.{table}")
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.table(self.qualified(layer, table))
+        version = self.keyed.get(table)
+        if version is None:
+            return self.spark.table(self.qualified(layer, table))
+        if version not in self.frames:  # a version never changes, so it is planned once
+            self.frames = {v: df for v, df in self.frames.items() if v in self.keyed.values()}
+            self.frames[version] = version.read()
+        return self.frames[version]
 
     def bronze(self, table: str) -> DataFrame:
         return read_landed(self.spark, self.qualified("bronze", table), table)
@@ -153,9 +161,28 @@ class Warehouse:
         stamp = time.time_ns() // 1000
         path = f"{self.root}/{layer}/{table}/v{stamp:017d}-r{run:05d}-{uuid.uuid4().hex[:8]}"
         write_parquet(df, path)
-        register_external(self.spark, self.qualified(layer, table), path)
+        if table in KEYS:
+            self._show(layer, table, KeyedTable(self.spark, path, KEYS[table]))
+        else:
+            register_external(self.spark, self.qualified(layer, table), path)
         return self.read(layer, table)
 
+    def change(self, layer: str, table: str, changes: DataFrame, load: int) -> KeyedTable:
+        """Write what a load changes in a keyed table, and let readers see it.
+
+        A repeated load replaces its own rows; one older than the newest is refused.
+        """
+        if any(load < newer for newer in self.keyed[table].loads):
+            raise ValueError(f"{table} was changed by a later load than {load}")
+        version = self.keyed[table].before(load).write(changes, load)
+        self._show(layer, table, version)
+        return version
+
+    def fold(self, layer: str, table: str, run: int) -> None:
+        """Write a new full copy of a keyed table once many loads have changed it."""
+        if len(self.keyed[table].loads) >= FOLD_AFTER:
+            self.publish(layer, table, self.read(layer, table), run)
+
     # load state: one row per silver table
     def state(self) -> dict[str, tuple[dt.datetime, int]]:
         if not self.exists("silver", "_load_state"):
@@ -166,7 +193,7 @@ class Warehouse:
     # what gold and the history were built from: one row per step
     def silver_versions(self) -> str:
         """The silver table versions as published now."""
-        return " ".join(table_location(self.spark, self.qualified("silver", n)) or "" for n in SPECS)
+        return " ".join(self.keyed[n].version() for n in SPECS if n in self.keyed)
 
     def built_from(self) -> dict[str, str]:
         if not self.exists("gold", "_built_from"):
@@ -187,29 +214,30 @@ class Warehouse:
 
 # ---------------------------------------------------------------- land
 
-def land_run(wh: Warehouse, source_dir: str, run: int) -> dict[str, int]:
+def land_run(wh: Warehouse, source_dir: str, run: int, tables: Sequence[str] = BRONZE_TABLES
+             ) -> dict[str, int]:
     """Land every sync up to run ``run`` that silver hasn't loaded; returns rows landed per table.
 
     Runs that were missed, or failed after landing, are caught up with: landing
     a sync again replaces its partitions.
     """
-    counts, state = {}, wh.state()
-    for table in BRONZE_TABLES:
+    state = wh.state()
+
+    def land(table: str) -> int:
         hi = wh.schedule.last_sync(SOURCE_SYSTEM[table], run)
         lo = state.get(SILVER_OF[table], (None, None))[1]
         if lo is not None and lo >= hi:
-            counts[table] = 0
-            continue
-        src = read_bronze(wh.spark, source_dir, table)
-        batch = src.where(F.col(SYNC) <= hi)
+            return 0
+        batch = read_bronze(wh.spark, source_dir, table).where(F.col(SYNC) <= hi)
         if lo is not None:
             batch = batch.where(F.col(SYNC) > lo)
         landed = Observation()
         land_changes(batch.observe(landed, F.count(F.lit(1)).alias("rows")), wh.bronze_path(table))
         register_bronze(wh.spark, table, wh.bronze_path(table), wh.layers["bronze"],
                         f"{wh.root}/bronze")
-        counts[table] = landed.get["rows"]
-    return counts
+        return landed.get["rows"]
+
+    return dict(zip(tables, together(land, tables)))
 
 
 # ---------------------------------------------------------------- silver
@@ -239,61 +267,100 @@ def _pref_struct(spec: SilverSpec, payload: Sequence[str]) -> Column:
                     *[F.col(c).alias(c) for c in payload])
 
 
-def merge_batch(old: DataFrame | None, rows: DataFrame, spec: SilverSpec, stamp: Column
-                ) -> DataFrame:
-    """Silver after upserting one batch of eligible cleaned rows into ``old``."""
-    keys = spec.keys
+def _payload(spec: SilverSpec) -> list[str]:
+    """Stored columns that a change row settles, besides the key."""
     extra = ["_raw_key"] if spec.name == "silver_product_info" else []
-    payload = [c for c in spec.columns if c not in keys] + [TS] + extra
+    return [c for c in spec.columns if c not in spec.keys] + [TS] + extra
+
+
+def batch_outcome(rows: DataFrame, spec: SilverSpec) -> DataFrame:
+    """What a batch of eligible cleaned rows says about each key it touches.
+
+    ``_settled`` tells whether the stored row is out of the running, and ``_best``
+    is the batch's own candidate, NULL if it has none.
+    """
+    keys, payload = spec.keys, _payload(spec)
     if spec.preference is None:
         rank = F.struct((-F.unix_micros(F.col(TS))).alias("_t"),
                         F.when(F.col(OP) == "D", 0).otherwise(1).alias("_d"),
                         *[c.alias(f"_tb{i}") for i, c in enumerate(spec.tie_break())],
                         *[F.col(c).alias(c) for c in payload])
-        best = rows.groupBy(*keys).agg(F.min(rank).alias("_b"))
-        upserts = best.where(F.col("_b._d") == 1).select(
-            *keys, *[F.col(f"_b.{c}").alias(c) for c in payload])
-        touched = best.select(*keys)
-    else:
-        w = Window.partitionBy(*keys)
-        last_d = F.max(F.when(F.col(OP) == "D", F.col(TS))).over(w)
-        marked = rows.withColumn("_last_d", last_d)
-        live = (F.col(OP) != "D") & (F.col("_last_d").isNull() | (F.col(TS) > F.col("_last_d")))
-        summary = marked.groupBy(*keys).agg(
-            F.max(F.col("_last_d").isNotNull()).alias("_has_d"),
-            F.min(F.when(live, _pref_struct(spec, payload))).alias("_b"))
-        touched = summary.select(*keys)
-        if old is None:
-            chosen = summary.withColumn("_w", F.col("_b"))
-        else:
-            # Stored rows are older than every batch row, so their raw-id tie-break never decides.
-            o = old.withColumn("_raw_id", F.lit(None).cast("string")).select(
-                *keys, _pref_struct(spec, payload).alias("_o"))
-            j = summary.join(o, _key_cond(summary, o, keys), "left").select(
-                *[summary[k] for k in keys], "_has_d", "_b", "_o")
-            chosen = j.withColumn("_w", F.when(F.col("_has_d"), F.col("_b"))
-                                  .otherwise(F.least(F.col("_o"), F.col("_b"))))
-        upserts = chosen.where(F.col("_w").isNotNull()).select(
-            *keys, *[F.col(f"_w.{c}").alias(c) for c in payload])
-    upserts = upserts.withColumn("dwh_create_date", stamp)
-    if old is None:
-        merged = upserts
-    else:
-        kept = old.join(touched, _key_cond(old, touched, keys), "left_anti")
-        merged = kept.select(*upserts.columns).unionByName(upserts)
+        latest = rows.groupBy(*keys).agg(F.min(rank).alias("_b"))
+        return latest.select(*keys, F.lit(True).alias("_settled"), F.when(
+            F.col("_b._d") == 1, F.struct(*[F.col(f"_b.{c}").alias(c) for c in payload])).alias("_best"))
+    last_d = F.max(F.when(F.col(OP) == "D", F.col(TS))).over(Window.partitionBy(*keys))
+    live = (F.col(OP) != "D") & (F.col("_last_d").isNull() | (F.col(TS) > F.col("_last_d")))
+    return rows.withColumn("_last_d", last_d).groupBy(*keys).agg(
+        F.max(F.col("_last_d").isNotNull()).alias("_settled"),
+        F.min(F.when(live, _pref_struct(spec, payload))).alias("_best"))
+
+
+def batch_changes(old: DataFrame, outcome: DataFrame, spec: SilverSpec, stamp: Column) -> DataFrame:
+    """The rows that a batch adds to, changes in or removes from the silver table ``old``.
+
+    ``outcome`` comes from :func:`batch_outcome`. The table is only filtered by the
+    batch's keys, so where these are few, it is read but not shuffled.
+    """
+    keys, payload = spec.keys, _payload(spec)
+    ranked = _pref_struct(spec, payload) if spec.preference else F.struct(*payload)
+    # Stored rows are older than every batch row, so their raw-id tie-break never decides.
+    stored = (old.alias("t").join(outcome.select(*keys).alias("b"), F.expr(key_match("t", "b", keys)), "left_semi")
+              .withColumn("_raw_id", F.lit(None).cast("string")).select(*keys, ranked.alias("_old")))
+    met = outcome.alias("b").join(stored.alias("s"), F.expr(key_match("b", "s", keys)), "left")
+    new = F.when(F.col("_settled"), F.col("_best")).otherwise(F.least("_old", "_best"))
+    met = met.select(*[F.col(f"b.{k}") for k in keys], "_old", new.alias("_new"))
+    same = F.lit(True)
+    for c in payload:
+        same = same & F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}"))
+    change = (F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed")
+              .when(same, "stamped").otherwise("changed"))
+    changes = met.where(F.col("_old").isNotNull() | F.col("_new").isNotNull()).select(
+        *keys, *[F.coalesce("_new", "_old")[c].alias(c) for c in payload], stamp.alias("dwh_create_date"),
+        change.alias(CHANGE))
     if spec.name == "silver_product_info":
-        merged = with_end_dates(merged.drop("prd_end_date"))
-    return merged.select(*OUTPUT_COLUMNS[spec.name], *extra)
+        changes = _with_moved_ends(old, changes)
+    return changes.select(*old.columns, CHANGE)
+
+
+def _with_moved_ends(old: DataFrame, changes: DataFrame) -> DataFrame:
+    """Changed product versions with end dates, and the neighbours whose end dates they move."""
+    ids, raw = F.expr(key_match("t", "c", ["prd_id"])), F.expr(key_match("t", "c", ["_raw_key"]))
+    before = old.alias("t").join(changes.alias("c"), ids, "left_semi").select("_raw_key")
+    touched = changes.select("_raw_key").union(before).distinct()
+    neighbours = (old.alias("t").join(touched.alias("c"), raw, "left_semi").alias("t")
+                  .join(changes.alias("c"), ids, "left_anti")
+                  .withColumnRenamed("prd_end_date", "_end").withColumn(CHANGE, F.lit(None).cast("string")))
+    present = changes.where(F.col(CHANGE) != "removed").withColumn("_end", F.lit(None).cast("date"))
+    ended = with_end_dates(neighbours.unionByName(present))
+    moved = ended.where(F.col(CHANGE).isNotNull() | ~F.col("_end").eqNullSafe(F.col("prd_end_date")))
+    gone = changes.where(F.col(CHANGE) == "removed").withColumn("prd_end_date", F.lit(None).cast("date"))
+    return moved.withColumn(CHANGE, F.coalesce(CHANGE, F.lit("changed"))).drop("_end").unionByName(gone)
+
+
+def no_rows(rows: DataFrame, spec: SilverSpec) -> DataFrame:
+    """An empty silver table, with the types that cleaned ``rows`` give it."""
+    table = rows.limit(0).select(*spec.keys, *_payload(spec), F.col(TS).alias("dwh_create_date"))
+    return table.withColumn("prd_end_date", F.lit(None).cast("date")) if spec.name == "silver_product_info" else table
+
+
+def merge_batch(old: DataFrame | None, rows: DataFrame, spec: SilverSpec, stamp: Column
+                ) -> DataFrame:
+    """The whole silver table after upserting one batch of eligible cleaned rows into ``old``."""
+    old = no_rows(rows, spec) if old is None else old
+    return with_changes(old, batch_changes(old, batch_outcome(rows, spec), spec, stamp), spec.keys)
 
 
 def load_silver(wh: Warehouse, name: str, run: int, state: dict,
                 full_refresh: bool = False, today: dt.date = TODAY) -> bool:
-    """Load one silver table for ``run``; returns whether the table changed."""
+    """Load one silver table for ``run``; returns whether it had new rows to load."""
     spec = SPECS[name]
-    bronze = wh.bronze(spec.source)
     upto = wh.schedule.last_sync(SOURCE_SYSTEM[spec.source], run)
-    stamp = F.lit(wh.schedule.run_ts_value(run))
-    if full_refresh or not wh.exists("silver", name) or name not in state:
+    hwm, last_sync = state.get(name, (FLOOR_TS, None))
+    first = full_refresh or name not in wh.keyed or name not in state
+    if not first and last_sync is not None and last_sync >= upto:
+        return False
+    bronze = wh.bronze(spec.source)
+    if first:
         seen = bronze.where(F.col(SYNC) <= upto)
         table = build_silver(seen, spec, wh.schedule, today, include_late=full_refresh)
         if spec.name == "silver_product_info":
@@ -302,16 +369,15 @@ def load_silver(wh: Warehouse, name: str, run: int, state: dict,
         state[name] = (_utc(agg["h"]) or FLOOR_TS, agg["s"])
         wh.publish("silver", name, table, run)
         return True
-    hwm, last_sync = state[name]
-    if last_sync is not None and last_sync >= upto:
-        return False
     rows, new = eligible_new_rows(bronze, hwm, last_sync, upto)
     agg = new.agg(F.max(TS).alias("h"), F.max(SYNC).alias("s")).first()
     if agg["s"] is None:
         return False
-    batch = cleaned_rows(rows, spec, today)
-    merged = merge_batch(wh.read("silver", name), batch, spec, stamp)
-    wh.publish("silver", name, merged, run)
+    # Written first, so that its size is known when it meets the table.
+    outcome = stage(wh.spark, batch_outcome(cleaned_rows(rows, spec, today), spec), f"batch-{name}")
+    before = wh.keyed[name].before(upto).read()
+    wh.change("silver", name, batch_changes(before, outcome, spec, F.lit(wh.schedule.run_ts_value(run))), upto)
+    wh.fold("silver", name, run)
     state[name] = (max(hwm, _utc(agg["h"])) if agg["h"] else hwm, agg["s"])
     return True
 
@@ -328,30 +394,33 @@ def silver_table(wh: Warehouse, name: str) -> DataFrame:
     return wh.read("silver", name).select(*OUTPUT_COLUMNS[name])
 
 
+def silver_tables(wh: Warehouse) -> dict[str, DataFrame]:
+    return dict(zip(SPECS, together(lambda name: silver_table(wh, name), SPECS)))
+
+
 # ---------------------------------------------------------------- gold, history, checks
 
 def rebuild_gold(wh: Warehouse, run: int) -> dict[str, DataFrame]:
-    star = Star({n: silver_table(wh, n) for n in SPECS})
-    out = {}
-    dc = wh.publish("gold", "dim_customers", star.dim_customers, run)
-    dp = wh.publish("gold", "dim_products", star.dim_products, run)
-    from lakeshore.plans.gold import fact_orders
-    out["fact_orders"] = wh.publish("gold", "fact_orders",
-                                    fact_orders(silver_table(wh, "silver_sales_info"), dc, dp),
-                                    run)
-    out["dim_customers"], out["dim_products"] = dc, dp
-    return out
+    """Replace both dimensions, then the fact with their new surrogate keys."""
+    star = Star(silver_tables(wh))
+    dims = together(lambda name: wh.publish("gold", name, getattr(star, name), run), GOLD[:2])
+    fact = fact_orders(star.silver["silver_sales_info"], *dims)
+    return dict(zip(GOLD, [*dims, wh.publish("gold", "fact_orders", fact, run)]))
 
 
 def extend_history(wh: Warehouse, run: int) -> DataFrame:
-    history = wh.read("gold", SNAPSHOT_TABLE) if wh.exists("gold", SNAPSHOT_TABLE) else None
-    new = extend_snapshot(history, wh.read("gold", "dim_customers"),
-                          wh.schedule.run_ts_value(run))
-    return wh.publish("gold", SNAPSHOT_TABLE, new.select(*SNAPSHOT_COLUMNS), run)
+    """Close and open the customer versions that changed since the last run."""
+    current, at = wh.read("gold", "dim_customers"), wh.schedule.run_ts_value(run)
+    if SNAPSHOT_TABLE not in wh.keyed:
+        return wh.publish("gold", SNAPSHOT_TABLE, extend_snapshot(None, current, at).select(*SNAPSHOT_COLUMNS), run)
+    history = wh.keyed[SNAPSHOT_TABLE].before(run).read()
+    wh.change("gold", SNAPSHOT_TABLE, snapshot_changes(history, current, at), run)
+    wh.fold("gold", SNAPSHOT_TABLE, run)
+    return wh.read("gold", SNAPSHOT_TABLE)
 
 
 def check_tables(wh: Warehouse, run: int, fail: bool = True) -> DataFrame:
-    tables = {n: silver_table(wh, n) for n in SPECS}
+    tables = silver_tables(wh)
     tables.update({g: wh.read("gold", g) for g in GOLD})
     report = wh.publish("gold", "_check_report", run_checks(tables, SUITE), run)
     if fail:
@@ -370,7 +439,14 @@ class RunResult:
 def refresh(spark: SparkSession, root: str, source_dir: str, run: int,
             schedule: RunSchedule = DEFAULT_SCHEDULE, steps: Sequence[str] = STEPS,
             full_refresh: bool = False, fail_on_checks: bool = True, prefix: str = "") -> RunResult:
-    """Run the daily refresh ``run`` against the warehouse at ``root``.
+    """Run the daily refresh ``run`` against the warehouse at ``root``, see :func:`run_steps`."""
+    return run_steps(Warehouse(spark, root, schedule, prefix), source_dir, run, steps, full_refresh,
+                     fail_on_checks)
+
+
+def run_steps(wh: Warehouse, source_dir: str, run: int, steps: Sequence[str] = STEPS,
+              full_refresh: bool = False, fail_on_checks: bool = True) -> RunResult:
+    """Run the daily refresh ``run`` in an open warehouse.
 
     ``steps`` selects layers (in the fixed order of :data:`STEPS`). An
     exception in a step stops the later ones; a failed data check raises
@@ -380,8 +456,7 @@ def refresh(spark: SparkSession, root: str, source_dir: str, run: int,
     ``full_refresh`` silver is rebuilt from all landed rows in one load, which
     also recovers rows that came late.
     """
-    wh = Warehouse(spark, root, schedule, prefix)
-    result = RunResult(run, schedule.run_ts_value(run), {})
+    result = RunResult(run, wh.schedule.run_ts_value(run), {})
     for step in STEPS:
         if step not in steps:
             continue
@@ -389,9 +464,9 @@ def refresh(spark: SparkSession, root: str, source_dir: str, run: int,
             land_run(wh, source_dir, run)
         elif step == "silver":
             state = wh.state()
-            for name in SPECS:
-                result.changed[name] = load_silver(wh, name, run, state, full_refresh)
-            if any(result.changed.values()):
+            loaded = together(lambda name: load_silver(wh, name, run, state, full_refresh), SPECS)
+            result.changed = dict(zip(SPECS, loaded))
+            if any(loaded):
                 wh.save_state(state, run)
         elif step == "gold":
             if wh.built_from().get("gold") != wh.silver_versions():
@@ -412,13 +487,11 @@ def refresh(spark: SparkSession, root: str, source_dir: str, run: int,
 
 def warehouse_star(wh: Warehouse) -> Star:
     """The published silver and gold tables of a warehouse, for reports."""
-    return Star({n: silver_table(wh, n) for n in SPECS},
+    return Star(silver_tables(wh),
                 {g: wh.read("gold", g) for g in GOLD})
 
 
 def table_counts(wh: Warehouse) -> dict[str, int]:
     """Row counts of the silver, gold and history tables as stored now."""
-    counts = {n: wh.read("silver", n).count() for n in SPECS}
-    for g in (*GOLD, SNAPSHOT_TABLE):
-        counts[g] = wh.read("gold", g).count()
-    return counts
+    tables = [("silver", n) for n in SPECS] + [("gold", n) for n in (*GOLD, SNAPSHOT_TABLE)]
+    return dict(zip([n for _, n in tables], together(lambda t: wh.read(*t).count(), tables)))

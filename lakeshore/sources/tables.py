@@ -33,6 +33,25 @@ def qualify_path(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(p).toString()
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path`` (none if it does not exist)."""
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
+
 def is_registered(spark: SparkSession, name: str) -> bool:
     return spark.sql(f"SHOW TBLPROPERTIES {name} ('{REGISTERED}')").first()["value"] == "true"
 
@@ -41,7 +60,15 @@ def drop_registered(spark: SparkSession, name: str) -> None:
     """Remove a catalog entry this library made; its files stay. Other tables are refused."""
     if not is_registered(spark, name):
         raise ForeignTable(f"{name} exists and was not registered by this library")
-    spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"DROP {'VIEW' if spark.catalog.getTable(name).tableType == 'VIEW' else 'TABLE'} {name}")
+
+
+def register_view(spark: SparkSession, name: str, query: str) -> None:
+    """Expose a query as a view of the catalog, in place of one this library made before."""
+    prepare(spark)
+    if spark.catalog.tableExists(name) and not is_registered(spark, name):
+        raise ForeignTable(f"{name} exists and was not registered by this library")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{REGISTERED}' = 'true') AS {query}")
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",

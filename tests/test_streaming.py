@@ -83,6 +83,22 @@ def test_replayed_batch_changes_nothing(spark, sf_small, tmp_path):
     assert spark_rows(wh.read("silver", name)) == first
 
 
+def test_a_batch_reads_only_its_keys_part_of_the_log(spark, sf_small, tmp_path):
+    from lakeshore.streaming.silver import SilverUpsert
+    from lakeshore.sources.tables import list_files
+
+    name = "silver_customer_info"
+    wh = Warehouse(spark, str(tmp_path / "wh"), prefix="parts_")
+    rows, upsert = read_bronze(spark, sf_small, "customer_info"), SilverUpsert(wh, name)
+    upsert(rows, 0)
+    stored = {r.path for r in list_files(spark, f"{wh.root}/silver/{name}").collect()}
+    one = rows.where(F.col("cst_id") == rows.where("cst_id rlike '^[0-9]+$'").first().cst_id)
+    log = upsert.logged(one, 1, upsert._batch_stamp(spark, 1))
+    assert log.select("_part").distinct().count() == 1 and len(log.inputFiles()) < 10
+    upsert(one, 1)
+    assert stored < {r.path for r in list_files(spark, f"{wh.root}/silver/{name}").collect()}
+
+
 def test_stream_landing_restarts_land_each_row_once(spark, sf_small, tmp_path):
     table = "sales_info"
     staged = _split_by_sync(spark, sf_small, table, str(tmp_path / "staged"))
