@@ -40,11 +40,11 @@ from lakeshore.plans.silver import (OUTPUT_COLUMNS, SPECS, SilverSpec, build_sil
 from lakeshore.schemas import BRONZE_TABLES, SILVER_OF, SNAPSHOT_TABLE, SOURCE_SYSTEM
 from lakeshore.session import prepare
 from lakeshore.sources.bronze import read_bronze
-from lakeshore.sources.keyed import CHANGE, KeyedTable, key_match, newest_version, with_changes
+from lakeshore.sources.keyed import CHANGE, KeyedTable, complete_versions, key_match, with_changes
 from lakeshore.sources.landing import land_changes, read_landed, register_bronze
 from lakeshore.sources.tables import (drop_registered, ensure_database, is_registered, qualify_path,
-                                      register_external, register_view, stage, subfolders,
-                                      table_location, write_parquet)
+                                      register_external, register_view, remove_version, stage,
+                                      subfolders, table_location, write_version)
 
 STEPS = ("land", "silver", "gold", "snapshot", "checks")
 GOLD = ("dim_customers", "dim_products", "fact_orders")
@@ -126,8 +126,8 @@ class Warehouse:
                     stored = KeyedTable.newest(self.spark, folder, KEYS[table])
                     if stored:
                         self._show(layer, table, stored)
-                elif version := newest_version(self.spark, folder):
-                    register_external(self.spark, self.qualified(layer, table), version)
+                elif versions := complete_versions(self.spark, folder):
+                    register_external(self.spark, self.qualified(layer, table), versions[-1])
 
     def _show(self, layer: str, table: str, version: KeyedTable) -> None:
         """Let readers see this version of a keyed table."""
@@ -160,7 +160,7 @@ class Warehouse:
         """Write a new version of a table and point the catalog at it."""
         stamp = time.time_ns() // 1000
         path = f"{self.root}/{layer}/{table}/v{stamp:017d}-r{run:05d}-{uuid.uuid4().hex[:8]}"
-        write_parquet(df, path)
+        write_version(df, path)
         if table in KEYS:
             self._show(layer, table, KeyedTable(self.spark, path, KEYS[table]))
         else:
@@ -178,6 +178,18 @@ class Warehouse:
         self._show(layer, table, version)
         return version
 
+    def retire(self, keep: int = 2, tables: Iterable[str] | None = None) -> None:
+        """Remove old versions of silver and gold tables, but for each table's newest ``keep``.
+
+        Only versions that this application wrote are removed, so those that an
+        earlier one left stay until someone removes them by hand.
+        """
+        for layer in ("silver", "gold"):
+            for table in subfolders(self.spark, f"{self.root}/{layer}") if tables is None else tables:
+                versions = complete_versions(self.spark, f"{self.root}/{layer}/{table}")
+                for old in versions[:max(0, len(versions) - keep)]:
+                    remove_version(self.spark, old)
+
     def fold(self, layer: str, table: str, run: int) -> None:
         """Write a new full copy of a keyed table once many loads have changed it."""
         if len(self.keyed[table].loads) >= FOLD_AFTER:
@@ -402,7 +414,7 @@ def silver_tables(wh: Warehouse) -> dict[str, DataFrame]:
 
 def rebuild_gold(wh: Warehouse, run: int) -> dict[str, DataFrame]:
     """Replace both dimensions, then the fact with their new surrogate keys."""
-    star = Star(silver_tables(wh))
+    star = warehouse_star(wh, built=False)
     dims = together(lambda name: wh.publish("gold", name, getattr(star, name), run), GOLD[:2])
     fact = fact_orders(star.silver["silver_sales_info"], *dims)
     return dict(zip(GOLD, [*dims, wh.publish("gold", "fact_orders", fact, run)]))
@@ -482,13 +494,13 @@ def run_steps(wh: Warehouse, source_dir: str, run: int, steps: Sequence[str] = S
             except DataQualityError as err:
                 result.check_error = str(err)
                 raise
+    wh.retire()
     return result
 
 
-def warehouse_star(wh: Warehouse) -> Star:
-    """The published silver and gold tables of a warehouse, for reports."""
-    return Star(silver_tables(wh),
-                {g: wh.read("gold", g) for g in GOLD})
+def warehouse_star(wh: Warehouse, built: bool = True) -> Star:
+    """The silver tables of a warehouse with its gold tables, or with gold yet to be ``built``."""
+    return Star(silver_tables(wh), {g: wh.read("gold", g) for g in GOLD} if built else None)
 
 
 def table_counts(wh: Warehouse) -> dict[str, int]:

@@ -46,7 +46,7 @@ class KeyedTable:
     @classmethod
     def newest(cls, spark: SparkSession, folder: str, keys: Sequence[str]) -> "KeyedTable | None":
         """The table as committed below ``folder``, or None if it has no full copy yet."""
-        full = newest_version(spark, folder)
+        full = (complete_versions(spark, folder) or [None])[-1]
         if full is None:
             return None
         loads = (name.removeprefix("load=") for name in subfolders(spark, f"{full}.changes")
@@ -88,11 +88,10 @@ class KeyedTable:
         return f"{self.full}+{self.loads[-1]}" if self.loads else self.full
 
 
-def newest_version(spark: SparkSession, folder: str) -> str | None:
-    """The newest complete version folder below a table's folder."""
-    done = [v for v in subfolders(spark, folder) if v.startswith("v") and not v.endswith(".changes")
+def complete_versions(spark: SparkSession, folder: str) -> list[str]:
+    """The complete version folders below a table's folder, oldest first."""
+    return [f"{folder}/{v}" for v in subfolders(spark, folder) if v.startswith("v") and not v.endswith(".changes")
             and path_exists(spark, f"{folder}/{v}/_SUCCESS")]
-    return f"{folder}/{max(done)}" if done else None
 
 
 def with_changes(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

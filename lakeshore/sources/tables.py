@@ -79,6 +79,27 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
+#: Version folders that this process wrote.
+_written: set[str] = set()
+
+
+def write_version(df: DataFrame, path: str) -> None:
+    """Write a table version to a new folder, which :func:`remove_version` may remove later."""
+    write_parquet(df, path, mode="errorifexists")
+    _written.add(path)
+
+
+def remove_version(spark: SparkSession, path: str) -> bool:
+    """Remove a version folder and its changes, if this process wrote it; others stay."""
+    if path not in _written:
+        return False
+    for folder in (path, f"{path}.changes"):
+        fs, p = _hadoop_path(spark, folder)
+        fs.delete(p, True)
+    _written.discard(path)
+    return True
+
+
 def stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared folder and read it back.
 

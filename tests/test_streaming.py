@@ -94,7 +94,8 @@ def test_a_batch_reads_only_its_keys_part_of_the_log(spark, sf_small, tmp_path):
     stored = {r.path for r in list_files(spark, f"{wh.root}/silver/{name}").collect()}
     one = rows.where(F.col("cst_id") == rows.where("cst_id rlike '^[0-9]+$'").first().cst_id)
     log = upsert.logged(one, 1, upsert._batch_stamp(spark, 1))
-    assert log.select("_part").distinct().count() == 1 and len(log.inputFiles()) < 10
+    assert log.select("_part").distinct().count() == 1
+    assert "PartitionFilters: []" not in log._jdf.queryExecution().executedPlan().toString()
     upsert(one, 1)
     assert stored < {r.path for r in list_files(spark, f"{wh.root}/silver/{name}").collect()}
 
