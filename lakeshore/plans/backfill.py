@@ -8,8 +8,9 @@ results are derived from those states:
 * row counts per run use difference arrays (+1 where a key's interval starts,
   -1 where it ends) summed over the run calendar, so no table is expanded to
   one row per key and run;
-* products, which are few, are expanded per run to recompute end dates and
-  current versions;
+* a product version's end date hangs on its neighbour, so versions of one raw key are
+  swept from the newest to the oldest, and an interval is cut where the
+  neighbour's start changes;
 * fact rows per run are lines present times matching current versions, per
   product number.
 """
@@ -17,10 +18,15 @@ results are derived from those states:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lakeshore.operators.changes import TS, not_late, state_by_step
 from lakeshore.plans.history import (backfill_snapshot, counts_from_intervals, run_calendar,
@@ -37,16 +43,70 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def product_runs(spark: SparkSession, source_dir: str, schedule: RunSchedule,
-                 today: dt.date = TODAY) -> DataFrame:
-    """Silver products as each run leaves them, one row per product and run."""
+def with_end_dates_by_run(intervals: DataFrame, runs: int) -> DataFrame:
+    """Cut product intervals where a run moves their end date, and add ``prd_end_date``.
+
+    ``intervals`` has ``prd_id, from_step, next_step, _raw_key, prd_start_date`` and
+    any other columns. The versions of a raw key (NULL is one) are read from the
+    greatest id down, next to one array that holds, for every run, the start date
+    of the version read last. So memory doesn't grow with a key's versions.
+    """
+    columns = [c for c in intervals.columns if c not in ("from_step", "next_step")]
+    schema = T.StructType([*(intervals.schema[c] for c in columns), T.StructField("from_step", T.IntegerType()),
+                           T.StructField("next_step", T.IntegerType()), T.StructField("prd_end_date", T.DateType())])
+    arrow = to_arrow_schema(schema)
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, following = object(), np.empty(0)
+        for batch in batches:
+            rows, first, end, moved = [], [], [], []
+            starts = batch["prd_start_date"].cast(pa.int32()).to_pylist()
+            for row, (key, a, b, start) in enumerate(zip(*(batch[c].to_pylist() for c in ("_raw_key", "from_step", "next_step")), starts)):
+                if key != group:
+                    group, following = key, np.full(runs, np.nan)
+                held = following[a:b]
+                changes = np.flatnonzero((held[1:] != held[:-1]) & ~(np.isnan(held[1:]) & np.isnan(held[:-1]))) + a + 1
+                for x, y in zip([a, *changes.tolist()], [*changes.tolist(), b]):
+                    rows.append(row)
+                    first.append(x)
+                    end.append(y)
+                    moved.append(None if np.isnan(following[x]) else int(following[x]) - 1)
+                following[a:b] = np.nan if start is None else start
+            cut = batch.select(columns).take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*cut.columns, pa.array(first, pa.int32()), pa.array(end, pa.int32()),
+                                              pa.array(moved, pa.int32()).cast(pa.date32())], schema=arrow)
+
+    in_order = intervals.repartition("_raw_key").sortWithinPartitions("_raw_key", F.desc("prd_id"), "from_step")
+    return in_order.mapInArrow(sweep, schema)
+
+
+def product_intervals(spark: SparkSession, source_dir: str, schedule: RunSchedule,
+                      today: dt.date = TODAY) -> DataFrame:
+    """Silver products by the runs that hold them, with the end date they have in these runs.
+
+    ``next_step`` is the first run that no longer holds the row, ``schedule.runs`` if all do.
+    """
     spec = SPECS["silver_product_info"]
-    iv = run_states(read_bronze(spark, source_dir, spec.source), spec, schedule, today,
-                    payload=[c for c in spec.columns if c != "prd_id"] + [TS, "_raw_key"])
-    last = F.coalesce(F.col("next_step"), F.lit(schedule.runs)) - 1
-    rows = iv.select(F.explode(F.sequence("from_step", last)).alias("run"), "prd_id", "state.*")
-    nxt = F.lead("prd_start_date").over(Window.partitionBy("run", "_raw_key").orderBy("prd_id"))
-    return rows.withColumn("prd_end_date", F.date_sub(nxt, 1))
+    held = run_states(read_bronze(spark, source_dir, spec.source), spec, schedule, today,
+                      payload=[c for c in spec.columns if c != "prd_id"] + [TS, "_raw_key"])
+    return with_end_dates_by_run(held.select("prd_id", "from_step", F.coalesce(
+        "next_step", F.lit(schedule.runs)).alias("next_step"), "state.*"), schedule.runs)
+
+
+def product_history_by_run(spark: SparkSession, source_dir: str, schedule: RunSchedule = DEFAULT_SCHEDULE,
+                           today: dt.date = TODAY) -> DataFrame:
+    """Current product versions with the runs that had them under the same number, category and cost."""
+    current = product_intervals(spark, source_dir, schedule, today).where("prd_end_date is null").select(
+        "prd_id", "from_step", "next_step", F.struct(
+            F.col("prd_key").alias("product_number"), F.col("cat_id").alias("category_id"),
+            F.col("prd_cost").alias("product_cost")).alias("state"))
+    in_order = Window.partitionBy("prd_id").orderBy("from_step")
+    goes_on = (F.lag("next_step").over(in_order) == F.col("from_step")) & (F.lag("state").over(in_order) == F.col("state"))
+    series = current.withColumn("_new", F.when(goes_on, 0).otherwise(1)).withColumn("_series", F.sum("_new").over(in_order))
+    merged = series.groupBy("prd_id", "_series").agg(
+        F.first("state").alias("state"), F.min("from_step").alias("a"), F.max("next_step").alias("b"))
+    return merged.select(F.col("prd_id").alias("product_id"), "state.*", schedule.run_ts("a").alias("current_from"),
+                         F.when(F.col("b") < schedule.runs, schedule.run_ts("b")).alias("current_to"))
 
 
 def daily_refresh_counts(spark: SparkSession, source_dir: str,
@@ -62,12 +122,12 @@ def daily_refresh_counts(spark: SparkSession, source_dir: str,
                      .withColumn("table_name", F.lit(name)))
     parts.append(counts_from_intervals(spark, intervals["silver_customer_info"], schedule)
                  .withColumn("table_name", F.lit("dim_customers")))
-    current = product_runs(spark, source_dir, schedule, today).where(
-        F.col("prd_end_date").isNull())
-    parts.append(current.groupBy("run").agg(F.count(F.lit(1)).alias("rows"))
+    current = product_intervals(spark, source_dir, schedule, today).where(
+        F.col("prd_end_date").isNull()).select(F.col("prd_key").alias("pn"), "from_step", "next_step")
+    parts.append(counts_from_intervals(spark, current, schedule)
                  .withColumn("table_name", F.lit("dim_products")))
-    versions = current.groupBy("run", F.col("prd_key").alias("pn")).agg(
-        F.count(F.lit(1)).alias("versions"))
+    versions = counts_from_intervals(spark, current, schedule, group=["pn"]).withColumnRenamed(
+        "rows", "versions")
     sales = intervals["silver_sales_info"].select(
         F.col("sales_prd_key").alias("pn"), "from_step", "next_step")
     lines = counts_from_intervals(spark, sales, schedule, group=["pn"])
@@ -142,7 +202,7 @@ def change_rows(spark: SparkSession, source_dir: str, schedule: RunSchedule = DE
     Columns: ``run, table_name, key (JSON), change``. A key's state only
     changes at runs where it has rows, so consecutive per-step states of the
     key are compared; products also change when a neighbouring version moves
-    their end date, so they are compared run by run.
+    their end date, so their intervals are cut there.
     """
     parts = []
     for name, spec in SPECS.items():
@@ -163,16 +223,19 @@ def change_rows(spark: SparkSession, source_dir: str, schedule: RunSchedule = DE
         parts.append(st.select(F.col("_run").alias("run"), F.lit(name).alias("table_name"),
                                _key_text(spec.keys).alias("key"), change.alias("change"))
                      .where(F.col("change").isNotNull()))
-    pr = product_runs(spark, source_dir, schedule, today)
-    cols = [c for c in SPECS["silver_product_info"].columns if c != "prd_id"] + [
-        "prd_end_date", TS]
-    cur = pr.select("run", "prd_id", F.struct(*cols).alias("s"))
-    prev = pr.select((F.col("run") + 1).alias("run"), "prd_id", F.struct(*cols).alias("p"))
-    both = cur.join(prev, ["run", "prd_id"], "full").where(F.col("run") < schedule.runs)
-    change = (F.when(F.col("p").isNull(), "inserted").when(F.col("s").isNull(), "removed")
-              .when(~F.col("s").eqNullSafe(F.col("p")), "updated"))
+    cols = [c for c in SPECS["silver_product_info"].columns if c != "prd_id"] + ["prd_end_date", TS]
+    held = product_intervals(spark, source_dir, schedule, today).select(
+        "prd_id", "from_step", "next_step", F.struct(*cols).alias("s"))
+    w = Window.partitionBy("prd_id").orderBy("from_step")
+    goes_on = F.coalesce(F.lag("next_step").over(w) == F.col("from_step"), F.lit(False))
+    came = F.when(~goes_on, "inserted").when(F.lag("s").over(w) != F.col("s"), "updated")
+    stays = F.coalesce(F.lead("from_step").over(w) == F.col("next_step"), F.lit(False))
+    went = F.when(~stays & (F.col("next_step") < schedule.runs), "removed")
+    both = held.select("prd_id", F.struct(F.col("from_step").alias("run"), came.alias("change")).alias("_came"),
+                       F.struct(F.col("next_step").alias("run"), went.alias("change")).alias("_went")).select(
+        "prd_id", F.inline(F.array("_came", "_went")))
     parts.append(both.select("run", F.lit("silver_product_info").alias("table_name"),
-                             _key_text(["prd_id"]).alias("key"), change.alias("change"))
+                             _key_text(["prd_id"]).alias("key"), "change")
                  .where(F.col("change").isNotNull()))
     return _union(parts)
 

@@ -48,6 +48,22 @@ def test_silver_run_deltas(spark, sf_small, replay):
     assert got == deltas
 
 
+def test_product_history_gives_each_runs_current_products(spark, sf_small):
+    from lakeshore.plans.gold import product_rows
+
+    columns = ["product_id", "product_number", "category_id", "product_cost"]
+    rows = B.product_history_by_run(spark, sf_small).collect()
+    bronze = read_bronze(spark, sf_small, "product_info")
+    categories = read_bronze(spark, sf_small, "erp_px_cat_g1v2").limit(0)
+    for run in (0, 17, 45, 90):
+        built = build_silver(bronze.where(bronze._sync_id <= DEFAULT_SCHEDULE.last_sync("crm", run)), SPECS["silver_product_info"])
+        want = sorted(map(tuple, product_rows(built, categories).select(*columns).collect()))
+        held = [r for r in rows if _run(r.current_from) <= run and (r.current_to is None or run < _run(r.current_to))]
+        assert sorted(tuple(r[c] for c in columns) for r in held) == want
+    for a in rows:  # neighbouring rows of a product differ
+        assert not any(a.current_to == b.current_from and a[1:4] == b[1:4] for b in rows if b.product_id == a.product_id)
+
+
 @pytest.mark.parametrize("name", ["silver_customer_info", "silver_product_info",
                                   "silver_sales_info", "silver_erp_cust_az12"])
 def test_incremental_merges_equal_one_pass_build(spark, sf_small, tmp_path, name):
