@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,14 +103,16 @@ def best_after_last_delete(df: DataFrame, keys: Sequence[str], payload: Sequence
     Rows at or before the key's latest delete are ignored; among the remaining
     non-delete rows the first by ``preference`` (ascending) wins, and a key with
     none left is absent. ``also`` adds aggregates over the remaining rows.
+    Only deletes are gathered by key; the remaining rows are combined in each task
+    before they meet, so a key may hold any share of all rows.
     Returns ``keys + payload + also``.
     """
     also = also or {}
-    w = Window.partitionBy(*keys)
-    last_delete = F.max(F.when(F.col(op_col) == "D", F.col(ts_col))).over(w)
-    live = (df.withColumn("_last_d", last_delete)
-            .where((F.col(op_col) != "D")
-                   & (F.col("_last_d").isNull() | (F.col(ts_col) > F.col("_last_d")))))
+    deletes = df.where(F.col(op_col) == "D").groupBy(*[F.col(k).alias(f"_d_{k}") for k in keys]).agg(
+        F.max(ts_col).alias("_last_d"))
+    same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_d_{k}")) for k in keys])
+    live = (df.where(F.col(op_col) != "D").join(deletes, same_key, "left")
+            .where(F.col("_last_d").isNull() | (F.col(ts_col) > F.col("_last_d"))))
     rank = F.struct(*[c.alias(f"_p{i}") for i, c in enumerate(preference)],
                     *[F.col(c).alias(c) for c in payload])
     best = live.groupBy(*keys).agg(F.min(rank).alias("_best"),
