@@ -3,7 +3,7 @@
 Each stage takes ``(spark, docs, source_dir)`` and returns a DataFrame that the
 next one reads: texts in a known language, one document per group of near
 duplicates, no benchmark passages, sources mixed by a curriculum, and shards
-along a Hilbert curve. All stages but the last return the columns of ``docs``.
+along a Hilbert curve that keep the curriculum's order. All stages but the last return the columns of ``docs``.
 
 Rows with NULL or empty texts have no language and leave in the first stage.
 Columns that a stage doesn't know travel along, whatever their names.
@@ -11,6 +11,7 @@ Columns that a stage doesn't know travel along, whatever their names.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,9 @@ from lakeshore.llm.language import clear_score, fit, held_out, identify
 from lakeshore.llm.mixing import curriculum, mix, training_order
 from lakeshore.llm.near_duplicates import one_per_class
 from lakeshore.llm.sharding import hilbert_shards
+from lakeshore.llm.totals import running_total
 from lakeshore.session import fresh_dir
+from lakeshore.sources.tables import stage
 
 SHARDS = 8
 
@@ -62,17 +65,41 @@ def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents in training order, as often as the mix takes them."""
+    """Documents in training order, as often as the mix takes them.
+
+    The order is that of the rows: written as files, they keep it from file to file.
+    """
     work = _shielded(docs)
     mixed = training_order(mix(work, curriculum(work, "in_source"), "in_doc_id", "in_source", "in_text"))
     return mixed.select(_restored(mixed, docs))
 
 
+def _with_places(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Shielded columns and each row's file and place in it; tables that aren't read from files are written first."""
+    places = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    columns = [F.col(f"`{c}`").alias(f"in_{c}") for c in docs.columns]
+    try:
+        return docs.select(*columns, *places)
+    except AnalysisException:
+        return stage(spark, docs, "corpus").select(*columns, *places)
+
+
 def sharded(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents with their ``shard`` and ``slot``, in that order; such columns of ``docs`` are replaced."""
-    docs = docs.drop("shard", "slot")
-    work = hilbert_shards(_shielded(docs), ["in_source", "in_lang", "in_n_chars"], SHARDS, "in_doc_id")
-    return work.select(*_restored(work, docs), "shard", "slot").repartitionByRange(
+    """Documents in shards along source, language and length, each in training order.
+
+    ``position`` is a row's place in training, told by the order of the files and
+    of the rows in them, and ``slot`` its place in its ``shard``. Such columns of
+    ``docs`` are replaced. Shards read side by side so give the whole curriculum.
+    """
+    docs = docs.drop("position", "shard", "slot")
+    placed = _with_places(spark, docs)
+    facts = placed.select("_file", "_row", *(keys := ["in_source", "in_lang", "in_n_chars"]))
+    ordered = running_total(facts, "position", F.lit(1), [F.col("_file"), F.shiftright("_row", 12)], [F.col("_row")])
+    shards = hilbert_shards(ordered, keys, SHARDS, "position").drop("slot")
+    slots = running_total(shards, "slot", F.lit(1), [F.shiftright("position", 20), F.shiftright("position", 10)],
+                          [F.col("position")], ["shard"]).drop(*keys)
+    work = placed.join(slots, ["_file", "_row"])
+    return work.select(*_restored(work, docs), "position", "shard", "slot").repartitionByRange(
         "shard", "slot").sortWithinPartitions("shard", "slot")
 
 
