@@ -19,8 +19,8 @@ from lakeshore.plans.refresh import Warehouse, land_run, load_silver, silver_tab
 from lakeshore.plans.schedule import TODAY
 from lakeshore.plans.silver import SPECS
 from lakeshore.schemas import SNAPSHOT_TABLE
-from lakeshore.sources.landing import PARTITIONS, land_changes, register_bronze
-from lakeshore.sources.tables import stage, write_parquet
+from lakeshore.sources.landing import PARTITIONS, register_bronze, replace_partitions
+from lakeshore.sources.tables import stage
 
 #: Tables with personal data, and the column by which a row belongs to a customer id or a customer key.
 BY_ID = {"customer_info": "cst_id", "silver_customer_info": "cst_id", "dim_customers": "customer_id",
@@ -61,10 +61,7 @@ def erase_landed(wh: Warehouse, table: str, ids: DataFrame) -> None:
     rest = stage(wh.spark, _without(rows.join(parts, PARTITIONS, "left_semi"), _cleaned_key(table), ids), "erased-rest")
     if parts.isEmpty():
         return
-    land_changes(rest.drop("extracted_date"), path)
-    for part in parts.join(rest.select(*PARTITIONS).distinct(), PARTITIONS, "left_anti").collect():
-        # Nothing is left of this partition, so nothing above has replaced its files.
-        write_parquet(rest.limit(0).drop(*PARTITIONS), f"{path}/" + "/".join(f"{c}={part[c]}" for c in PARTITIONS))
+    replace_partitions(wh.spark, path, rest.drop("extracted_date"), parts)
     register_bronze(wh.spark, table, path, wh.layers["bronze"], f"{wh.root}/bronze")
 
 

@@ -9,16 +9,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.operators.changes import differences
+from lakeshore.operators.changes import SYNC, differences
 from lakeshore.plans.gold import dim_customers, dim_products, fact_orders
 from lakeshore.plans.history import backfill_snapshot
-from lakeshore.plans.refresh import Warehouse, land_run, load_silver, run_steps, table_counts
+from lakeshore.plans.refresh import (Warehouse, land_run, load_silver, run_steps, table_counts,
+                                     together)
 from lakeshore.plans.silver import OUTPUT_COLUMNS, SPECS, build_silver
-from lakeshore.schemas import BRONZE_TABLES, SNAPSHOT_TABLE
+from lakeshore.schemas import BRONZE_SCHEMAS, BRONZE_TABLES, SILVER_OF, SNAPSHOT_TABLE
 from lakeshore.session import fresh_dir
 from lakeshore.sources.bronze import read_bronze
-from lakeshore.sources.landing import land_changes, landing_summary, register_bronze
-from lakeshore.sources.tables import list_tables
+from lakeshore.sources.landing import (PARTITIONS, land_changes, landing_summary, register_bronze,
+                                       replace_partitions)
+from lakeshore.sources.tables import list_tables, stage
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -87,6 +89,18 @@ def catalog_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory(wh)
 
 
+def _silver_changes(wh: Warehouse, before: dict[str, DataFrame]) -> DataFrame:
+    """Every silver row that differs from an earlier version of its table, audit stamps aside."""
+    changes = []
+    for name, spec in SPECS.items():
+        old, new = (t.select(*OUTPUT_COLUMNS[name]) for t in (before[name], wh.read("silver", name)))
+        key, *subkey = [F.col(k).cast("string") for k in spec.keys]
+        changes.append(differences(old, new, spec.keys, ["dwh_create_date"]).select(
+            F.lit(name).alias("table_name"), key.alias("row_key"),
+            (subkey[0] if subkey else F.lit(None).cast("string")).alias("row_subkey"), "change"))
+    return _union(changes)
+
+
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild silver from all landed rows, then gold; every silver row that this changes.
 
@@ -98,14 +112,49 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     run_steps(wh, source_dir, run, ["land", "silver"])
     before = {n: wh.read("silver", n) for n in SPECS}  # stays readable when replaced
     run_steps(wh, source_dir, run, ["silver", "gold"], full_refresh=True)
-    changes = []
-    for name, spec in SPECS.items():
-        old, new = (t.select(*OUTPUT_COLUMNS[name]) for t in (before[name], wh.read("silver", name)))
-        key, *subkey = [F.col(k).cast("string") for k in spec.keys]
-        changes.append(differences(old, new, spec.keys, ["dwh_create_date"]).select(
-            F.lit(name).alias("table_name"), key.alias("row_key"),
-            (subkey[0] if subkey else F.lit(None).cast("string")).alias("row_subkey"), "change"))
-    return _union(changes)
+    return _silver_changes(wh, before)
+
+
+def withdraw_syncs(wh: Warehouse, first: int, last: int, run: int) -> None:
+    """Take faulty deliveries out of the landed folders and bring silver and gold to the state without them.
+
+    Silver is built from the remaining rows, so a row that was late only because of
+    withdrawn ones is loaded now. The stored customer history stays as it is. A
+    repeated withdrawal finds nothing to take out and changes nothing.
+    """
+    def withdraw(table: str) -> bool:
+        landed = wh.spark.table(wh.qualified("bronze", table))
+        faulty = landed.where(F.col(SYNC).between(first, last))
+        parts = stage(wh.spark, faulty.select(*PARTITIONS).distinct(), "withdrawn")
+        if faulty.isEmpty():
+            return False
+        none = wh.spark.createDataFrame([], BRONZE_SCHEMAS[table])
+        replace_partitions(wh.spark, wh.bronze_path(table), none, parts)
+        register_bronze(wh.spark, table, wh.bronze_path(table), wh.layers["bronze"], f"{wh.root}/bronze")
+        return True
+
+    withdrawn = together(withdraw, BRONZE_TABLES)
+    state, touched = wh.state(), [SILVER_OF[t] for t, had in zip(BRONZE_TABLES, withdrawn) if had]
+    for name in touched:
+        state.pop(name, None)
+    together(lambda name: load_silver(wh, name, run, state), touched)
+    if touched:
+        wh.save_state(state, run)
+        run_steps(wh, "", run, ["gold"])
+
+
+#: A week of deliveries that turned out to be faulty.
+FAULTY_SYNCS = (70085, 70098)
+
+
+def faulty_syncs_withdrawal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Withdraw a week of deliveries after the last run; every silver row that this changes."""
+    wh = new_warehouse(spark, "withdrawal")
+    run = wh.schedule.runs - 1
+    run_steps(wh, source_dir, run, ["land", "silver"])
+    before = {n: wh.read("silver", n) for n in SPECS}
+    withdraw_syncs(wh, *FAULTY_SYNCS, run)
+    return _silver_changes(wh, before)
 
 
 #: Runs that took place in a schedule with missed days.

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from lakeshore.schemas import BRONZE_SCHEMAS
 from lakeshore.session import prepare
 from lakeshore.sources.tables import (REGISTERED, drop_registered, ensure_database, list_files,
-                                      qualify_path, table_location)
+                                      qualify_path, table_location, write_parquet)
 
 
 PARTITIONS = ["extracted_date", "_sync_id"]
@@ -34,6 +34,18 @@ def land_changes(changes: DataFrame, path: str) -> None:
      .partitionBy(*PARTITIONS).parquet(path))
 
 
+def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, parts: DataFrame) -> None:
+    """Let ``rows`` be all that the given partitions (``PARTITIONS``) of a landed folder hold.
+
+    ``rows`` must not be read from the folder itself. Partitions left without a row
+    keep an empty file, and all others of the folder aren't touched.
+    """
+    land_changes(rows, path)
+    held = stamp_extraction_date(rows).select(*PARTITIONS).distinct()
+    for part in parts.join(held, PARTITIONS, "left_anti").collect():  # one row per date and delivery
+        write_parquet(rows.limit(0).drop(*PARTITIONS), f"{path}/" + "/".join(f"{c}={part[c]}" for c in PARTITIONS))
+
+
 def landed_schema(table: str) -> T.StructType:
     """Columns of a landed bronze table: data columns, then the partition columns."""
     data = [f for f in BRONZE_SCHEMAS[table].fields if f.name not in PARTITIONS]
