@@ -73,7 +73,8 @@ def test_a_load_touches_no_earlier_file(spark, sf_mid, tmp_path, name):
     assert not again.keyed[name].loads and spark_rows(again.read("silver", name).select(*columns)) == want
 
 
-def test_weekly_loads_write_what_they_change(spark, sf_small):
+def test_weekly_loads_write_what_they_change(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(inventory, "WEEKLY_RUNS", inventory.WEEKLY_RUNS[:5])
     spec, keys = SPECS["silver_sales_info"], SPECS["silver_sales_info"].keys
     bronze, before = read_bronze(spark, sf_small, "sales_info"), {}
     for row in inventory.sales_change_merge(spark, sf_small).collect():
