@@ -42,3 +42,12 @@ def test_tables_that_are_not_files_can_be_sharded(spark, sf_small):
     rows = [(1, "a", None, None, None), (1, "a", None, None, None), (None, None, "en", "x", 0)]
     assert sorted(r.position for r in corpus_pipeline.sharded(spark, spark.createDataFrame(rows, schema), sf_small).collect()) == [0, 1, 2]
     assert corpus_pipeline.sharded(spark, spark.createDataFrame([], schema), sf_small).count() == 0
+
+
+def test_mixing_replaces_columns_of_its_own_names(spark):
+    docs = spark.createDataFrame([(i, "a b c", "xy"[i % 2]) for i in range(20)], "doc_id int, text string, source string")
+    clash = docs.selectExpr("*", "'old' target", "'old' schedule", "'old' source_size", "'old' size", "'kept' other")
+    columns = ["doc_id", "size", "source_size", "target", "taken", "positions"]
+    want, found = (mixing.mix(d, mixing.curriculum(docs)) for d in (docs, clash))
+    assert "other" in found.columns
+    assert sorted(found.select(columns).collect()) == sorted(want.select(columns).collect())
