@@ -37,7 +37,8 @@ from lakeshore.plans.quality import SUITE
 from lakeshore.plans.schedule import DEFAULT_SCHEDULE, TODAY, RunSchedule
 from lakeshore.plans.silver import (OUTPUT_COLUMNS, SPECS, SilverSpec, build_silver,
                                     cleaned_rows, with_end_dates)
-from lakeshore.schemas import BRONZE_TABLES, SILVER_OF, SNAPSHOT_TABLE, SOURCE_SYSTEM
+from lakeshore.schemas import (BRONZE_TABLES, LIVE_REVENUE_TABLE, SILVER_OF, SNAPSHOT_TABLE,
+                               SOURCE_SYSTEM)
 from lakeshore.session import prepare
 from lakeshore.sources.bronze import read_bronze
 from lakeshore.sources.keyed import CHANGE, KeyedTable, complete_versions, key_match, with_changes
@@ -50,7 +51,8 @@ STEPS = ("land", "silver", "gold", "snapshot", "checks")
 GOLD = ("dim_customers", "dim_products", "fact_orders")
 #: Tables that loads change row by row, with their keys. The others are replaced as a whole.
 KEYS = {name: tuple(spec.keys) for name, spec in SPECS.items()} | {
-    SNAPSHOT_TABLE: ("customer_id", "valid_from")}
+    SNAPSHOT_TABLE: ("customer_id", "valid_from"),
+    LIVE_REVENUE_TABLE: ("sales_order_date", "customer_country")}
 #: Loads after which the changes are folded into a new full copy.
 FOLD_AFTER = 30
 
@@ -175,6 +177,7 @@ class Warehouse:
         if any(load < newer for newer in self.keyed[table].loads):
             raise ValueError(f"{table} was changed by a later load than {load}")
         version = self.keyed[table].before(load).write(changes, load)
+        self.frames.pop(version, None)  # a repeated load has other files
         self._show(layer, table, version)
         return version
 

@@ -69,6 +69,9 @@ GOLD_TABLES = ["dim_customers", "dim_products", "fact_orders"]
 
 SNAPSHOT_TABLE = "dim_customers_snapshot"
 
+#: Revenue by order date and customer country, kept up to date by a stream.
+LIVE_REVENUE_TABLE = "live_revenue_by_country"
+
 
 @dataclass(frozen=True)
 class Layer:

@@ -78,9 +78,13 @@ class KeyedTable:
         write_parquet(changes.select(*columns, CHANGE), f"{self.full}.changes/load={load}")
         return KeyedTable(self.spark, self.full, self.keys, tuple(sorted({*self.loads, load})))
 
+    def changes(self, load: int) -> DataFrame:
+        """The rows that a load wrote, with ``_change``."""
+        return self.spark.read.parquet(f"{self.full}.changes/load={load}")
+
     def load_counts(self, load: int) -> dict[str, int]:
         """Rows that a load wrote, by what happened to their key."""
-        rows = self.spark.read.parquet(f"{self.full}.changes/load={load}").groupBy(CHANGE).count().collect()
+        rows = self.changes(load).groupBy(CHANGE).count().collect()
         return {r[CHANGE]: r["count"] for r in rows}
 
     def version(self) -> str:
