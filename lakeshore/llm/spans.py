@@ -8,6 +8,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPAN = "struct<kind: string, start: bigint, end: bigint, match: string>"
+#: Matches whose positions are added up together.
+BLOCK = 128
+
+
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def running_sums(values: Column) -> Column:
+    """Running sums of an array of numbers.
+
+    An array that grows by one element is copied each time, so sums are formed in
+    blocks, and each block is then raised by the total of those before it.
+    """
+    def summed(block: Column) -> Column:
+        return F.aggregate(block, F.array().cast("array<bigint>"), lambda sums, x: F.concat(
+            sums, F.array(F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0)) + x)))
+
+    def raised(blocks: Column) -> Column:
+        totals = summed(F.transform(blocks, lambda b: F.element_at(b, -1)))
+        return F.flatten(F.zip_with(blocks, totals, lambda b, total: F.transform(
+            b, lambda x: x + total - F.element_at(b, -1))))
+
+    return bound(values, lambda all_: F.when(F.size(all_) <= BLOCK, summed(all_)).otherwise(bound(
+        F.transform(F.sequence(F.lit(1), F.size(all_), F.lit(BLOCK)), lambda at: summed(F.slice(all_, at, BLOCK))),
+        raised)))
 
 
 def matches(text: Column, pattern: str, kind: str, valid: Callable[[Column], Column] | None = None,
@@ -19,26 +46,18 @@ def matches(text: Column, pattern: str, kind: str, valid: Callable[[Column], Col
     up from the lengths of the matches and of the pieces between them. Texts
     outside ``where`` aren't searched; it must be true wherever a match exists.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    none = F.array().cast(f"array<{SPAN}>")
-    first = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans"))
-
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["match"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"),
-                        pair["match"].alias("match"))
-        kept = F.concat(state["spans"], F.array(span))
-        if valid is not None:
-            kept = F.when(F.coalesce(valid(pair["match"]), F.lit(False)), kept).otherwise(state["spans"])
-        return F.struct(end.alias("at"), kept.alias("spans"))
-
-    pairs = F.zip_with(found, F.slice(between, F.lit(1), F.size(found)),
-                       lambda match, gap: F.struct(match.alias("match"), gap.alias("gap")))
-    spans = F.aggregate(pairs, first, add, lambda state: state["spans"])
+    def located(found: Column) -> Column:
+        between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+        ends = running_sums(F.zip_with(found, between, lambda match, gap: (
+            F.length(match) + F.length(gap)).cast("bigint")))
+        return F.zip_with(found, ends, lambda match, end: F.struct(
+            F.lit(kind).alias("kind"), (end - F.length(match)).alias("start"), end.alias("end"), match.alias("match")))
+
+    spans = bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), located)
+    if valid is not None:
+        spans = F.filter(spans, lambda s: F.coalesce(valid(s["match"]), F.lit(False)))
     searched = text.isNotNull() if where is None else F.coalesce(where, F.lit(False))
-    return F.when(searched & text.rlike(pattern), spans).otherwise(none)
+    return F.when(searched & text.rlike(pattern), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def listed(spans: Column, kinds: list[str]) -> Column:
