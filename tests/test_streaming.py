@@ -12,7 +12,7 @@ from lakeshore.plans.silver import OUTPUT_COLUMNS, SPECS, build_silver
 from lakeshore.sources.bronze import read_bronze
 from lakeshore.sources.landing import landing_summary
 from lakeshore.streaming.landing import start_landing
-from lakeshore.streaming.silver import run_silver_stream
+from lakeshore.streaming.silver import SilverUpsert, run_silver_stream, stream_silver
 from lakeshore.streaming.sources import change_stream
 
 from helpers import spark_rows
@@ -70,9 +70,26 @@ def test_stream_silver_survives_restarts_and_late_files(spark, sf_small, tmp_pat
     assert spark_rows(wh.read("silver", name).select(*cols)) == spark_rows(expected.select(*cols))
 
 
-def test_replayed_batch_changes_nothing(spark, sf_small, tmp_path):
-    from lakeshore.streaming.silver import SilverUpsert
+@pytest.mark.parametrize("name", ["silver_erp_cust_az12", "silver_erp_loc_a101", "silver_erp_px_cat_g1v2"])
+def test_erp_streams_end_with_the_full_load(spark, odd_dir, name):
+    cols = [c for c in OUTPUT_COLUMNS[name] if c != "dwh_create_date"]
+    expected = build_silver(read_bronze(spark, odd_dir, SPECS[name].source), SPECS[name], include_late=True)
+    assert spark_rows(stream_silver(spark, odd_dir, name).select(*cols)) == spark_rows(expected.select(*cols))
+
 
+def test_repeated_load_is_read_anew(spark, odd_dir, tmp_path):
+    """A batch that is repeated after it changed a table, while readers hold its first result."""
+    name = "silver_erp_loc_a101"
+    wh = Warehouse(spark, str(tmp_path / "wh"), prefix="anew_")
+    rows, upsert = read_bronze(spark, odd_dir, "erp_loc_a101"), SilverUpsert(wh, name)
+    upsert(rows.where("_sync_id % 4 = 0"), 0)
+    upsert(rows, 1)
+    first = spark_rows(wh.read("silver", name))
+    upsert(rows, 1)
+    assert spark_rows(wh.read("silver", name)) == first
+
+
+def test_replayed_batch_changes_nothing(spark, sf_small, tmp_path):
     name = "silver_erp_loc_a101"
     wh = Warehouse(spark, str(tmp_path / "wh"), prefix="replay_")
     batch = read_bronze(spark, sf_small, SPECS[name].source)
@@ -84,7 +101,6 @@ def test_replayed_batch_changes_nothing(spark, sf_small, tmp_path):
 
 
 def test_a_batch_reads_only_its_keys_part_of_the_log(spark, sf_small, tmp_path):
-    from lakeshore.streaming.silver import SilverUpsert
     from lakeshore.sources.tables import list_files
 
     name = "silver_customer_info"
