@@ -15,29 +15,43 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.llm.totals import running_total
+from lakeshore.sources.tables import stage
 
 LEVEL_BITS = 4
 SALTS = 256
 
 
-def sort_value(df: DataFrame, name: str) -> Column:
-    """A number that orders a column's values; strings go by their first seven bytes."""
-    if isinstance(df.schema[name].dataType, T.StringType):
-        return F.conv(F.rpad(F.hex(F.substring(name, 1, 7)), 14, "0").substr(1, 14), 16, 10).cast("double")
-    return F.col(name).cast("double")
+def text_levels(df: DataFrame, name: str, bits: int) -> DataFrame:
+    """One row, ``starts``: the smallest string of each level in use, with the level.
+
+    Distinct strings are ordered whole and placed by the rows that hold them. They
+    are written once in ranges, so that each range is added up by a task of its own.
+    """
+    held = df.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("text")).agg(F.count(F.lit(1)).alias("held"))
+    ranges = stage(df.sparkSession, held.repartitionByRange("text").withColumn("range", F.spark_partition_id()), "levels")
+    placed = running_total(ranges, "ahead", F.col("held"), [F.col("range")], [F.col("text")])
+    middle = F.col("ahead") + F.col("held") / 2
+    level = F.floor(middle * (1 << bits) / ranges.select(F.sum("held")).scalar()).cast("int")
+    starts = placed.groupBy(level.alias("level")).agg(F.min("text").alias("text"))
+    return starts.agg(F.collect_list(F.struct("text", "level")).alias("starts"))
 
 
 def levels(df: DataFrame, by: Sequence[str], bits: int) -> DataFrame:
     """Add ``_levels``: each column's equal-frequency level, 0 to 2**bits - 1; NULL is level 0."""
     steps = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = df.select(F.array(*[F.percentile_approx(sort_value(df, c), steps, 1000) for c in by])).scalar()
-
-    def level(axis: int, value: Column) -> Column:
-        below = F.filter(F.get("_cuts", F.lit(axis)), lambda cut: cut < value)
-        return F.greatest(F.coalesce(F.size(below), F.lit(0)), F.lit(0))
-
-    return df.withColumn("_cuts", cuts).withColumn(
-        "_levels", F.array(*[level(i, sort_value(df, c)) for i, c in enumerate(by)])).drop("_cuts")
+    texts = [isinstance(df.schema[c].dataType, T.StringType) for c in by]
+    cuts = {f"_cuts{i}": text_levels(df, c, bits).scalar() if text else df.select(
+        F.percentile_approx(F.col(c).cast("double"), steps, 1000)).scalar() for i, (c, text) in enumerate(zip(by, texts))}
+
+    def level(i: int) -> Column:
+        value = F.col(by[i])
+        if texts[i]:
+            reached = F.filter(f"_cuts{i}", lambda start: start["text"] <= value)
+            return F.coalesce(F.array_max(F.transform(reached, lambda start: start["level"])), F.lit(0))
+        below = F.size(F.filter(f"_cuts{i}", lambda cut: cut < value.cast("double")))
+        return F.greatest(F.coalesce(below, F.lit(0)), F.lit(0))
+
+    return df.withColumns(cuts).withColumn("_levels", F.array(*map(level, range(len(by))))).drop(*cuts)
 
 
 def curve_index(point: Column, axes: int, bits: int) -> Column:
