@@ -19,6 +19,8 @@ from lakeshore.sources.tables import stage
 
 LEVEL_BITS = 4
 SALTS = 256
+#: Grids of up to this many cells have their places on the curve looked up; a row of the lookup takes 16 bytes.
+GRID_CELLS = 1 << 16
 
 
 def text_levels(df: DataFrame, name: str, bits: int) -> DataFrame:
@@ -89,6 +91,20 @@ def curve_index(point: Column, axes: int, bits: int) -> Column:
     return F.aggregate(turns, point, orient, interleave)
 
 
+def with_curve(cells: DataFrame, axes: int, bits: int) -> DataFrame:
+    """Replace ``_levels`` by ``_curve``, the cell's place on the curve.
+
+    Every cell of a small grid is placed once, not once per row.
+    """
+    if 1 << axes * bits > GRID_CELLS:
+        return cells.withColumn("_curve", curve_index(F.col("_levels"), axes, bits)).drop("_levels")
+    part = [F.shiftright("_cell", bits * (axes - 1 - i)).bitwiseAND((1 << bits) - 1).cast("int") for i in range(axes)]
+    grid = cells.sparkSession.range(1 << axes * bits).withColumnRenamed("id", "_cell").select(
+        "_cell", curve_index(F.array(*part), axes, bits).alias("_curve"))
+    cell = sum((F.get("_levels", F.lit(i)).cast("bigint") * (1 << bits * (axes - 1 - i)) for i in range(axes)), F.lit(0))
+    return cells.withColumn("_cell", cell).join(F.broadcast(grid), "_cell").drop("_cell", "_levels")
+
+
 def hilbert_shards(df: DataFrame, by: Sequence[str], shards: int, tie: str) -> DataFrame:
     """Add ``shard`` and ``slot``: runs of the curve whose row counts differ by one at most.
 
@@ -96,8 +112,7 @@ def hilbert_shards(df: DataFrame, by: Sequence[str], shards: int, tie: str) -> D
     share of the rows is still numbered by many tasks. NULL sorts first in every
     column. With fewer rows than shards, some shards are empty.
     """
-    cells = levels(df, by, LEVEL_BITS)
-    placed = cells.withColumn("_curve", curve_index(F.col("_levels"), len(by), LEVEL_BITS)).drop("_levels")
+    placed = with_curve(levels(df, by, LEVEL_BITS), len(by), LEVEL_BITS)
     salt = F.pmod(F.xxhash64(tie), F.lit(SALTS))
     numbered = running_total(placed, "_place", F.lit(1), [F.col("_curve"), salt], [F.col(tie), *map(F.col, by)])
     rows = df.select(F.count(F.lit(1))).scalar()
