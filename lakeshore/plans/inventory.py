@@ -20,7 +20,9 @@ from lakeshore.session import fresh_dir
 from lakeshore.sources.bronze import read_bronze
 from lakeshore.sources.landing import (PARTITIONS, land_changes, landing_summary, register_bronze,
                                        replace_partitions)
-from lakeshore.sources.tables import list_tables, stage
+from lakeshore.sources.merging import (create_merged, files_by_date, land_apart, merge_landed,
+                                       table_files)
+from lakeshore.sources.tables import ensure_database, list_tables, stage
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -50,6 +52,24 @@ def bronze_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union([landing_summary(spark.table(q), t) for t, q in names.items()])
 
 
+def bronze_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land all deliveries, then merge their files by extraction date; files of each date before and after."""
+    wh = new_warehouse(spark, "merged-bronze")
+    ensure_database(spark, wh.layers["bronze"], f"{wh.root}/bronze")
+
+    def merged(table: str) -> DataFrame:
+        root, name = wh.bronze_path(table), wh.qualified("bronze", table)
+        landed = land_apart(read_bronze(spark, source_dir, table), root)
+        before = stage(spark, files_by_date(spark, landed), "landed-files")
+        create_merged(spark, name, table, root)
+        merge_landed(spark, name, table, landed, root)
+        after = table_files(spark.table(name)).withColumnsRenamed({"files": "files_after", "bytes": "bytes_after"})
+        return after.join(before.withColumnRenamed("files", "files_before"), "extracted_date").select(
+            F.lit(table).alias("table_name"), "extracted_date", "rows", "files_before", "files_after", "bytes_after")
+
+    return _union(together(merged, BRONZE_TABLES))
+
+
 def publish_all(wh: Warehouse, source_dir: str) -> None:
     """Land bronze, then write silver, gold and the history as after the last run."""
     land_all(wh, source_dir)

@@ -83,12 +83,25 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
 _written: set[str] = set()
 
 
-def write_version(df: DataFrame, path: str) -> None:
-    """Write a table version to a new folder, which :func:`remove_version` may remove later."""
-    write_parquet(df, path, mode="errorifexists")
+def track_version(path: str) -> None:
+    """Remember a new folder that this process wrote, so that it may be removed later."""
     _written.add(path)
 
 
+def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write a table version to a new folder, which :func:`remove_version` may remove later."""
+    write_parquet(df, path, mode="errorifexists", partition_by=partition_by)
+    track_version(path)
+
+
+def remove_part(spark: SparkSession, version: str, part: str) -> bool:
+    """Remove one partition folder of a version, if this process wrote the version."""
+    if version not in _written:
+        return False
+    fs, p = _hadoop_path(spark, f"{version}/{part}")
+    return bool(fs.delete(p, True))
+
+
 def remove_version(spark: SparkSession, path: str) -> bool:
     """Remove a version folder and its changes, if this process wrote it; others stay."""
     if path not in _written:
