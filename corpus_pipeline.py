@@ -90,12 +90,14 @@ def sharded(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     ``position`` is a row's place in training, told by the order of the files and
     of the rows in them, and ``slot`` its place in its ``shard``. Such columns of
     ``docs`` are replaced. Shards read side by side so give the whole curriculum.
+    Each numbering reads its input several times, so it is written before the next one builds on it.
     """
     docs = docs.drop("position", "shard", "slot")
     placed = _with_places(spark, docs)
     facts = placed.select("_file", "_row", *(keys := ["in_source", "in_lang", "in_n_chars"]))
     ordered = running_total(facts, "position", F.lit(1), [F.col("_file"), F.shiftright("_row", 12)], [F.col("_row")])
-    shards = hilbert_shards(ordered, keys, SHARDS, "position").drop("slot")
+    numbered = hilbert_shards(stage(spark, ordered, "order"), keys, SHARDS, "position")
+    shards = stage(spark, numbered.drop("slot"), "shards")
     slots = running_total(shards, "slot", F.lit(1), [F.shiftright("position", 20), F.shiftright("position", 10)],
                           [F.col("position")], ["shard"]).drop(*keys)
     work = placed.join(slots, ["_file", "_row"])
