@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from lakeshore.llm.sharding import levels
+from lakeshore.llm.sharding import curve_index, levels, with_curve
 
 
 def test_strings_are_compared_whole(spark):
@@ -25,3 +25,11 @@ def test_missing_values_and_empty_tables(spark):
     nulls = rows.where("name is null")
     assert [list(r._levels) for r in levels(nulls, ["name", "size"], 2).collect()] == [[0, 0]]
     assert levels(rows.limit(0), ["name", "size"], 2).collect() == []
+
+
+def test_grid_places_cells_as_the_curve_does(spark):
+    for axes, bits in ((1, 4), (2, 3), (3, 4), (5, 4)):
+        points = [[(i * (axis + 3) + axis) % (1 << bits) for axis in range(axes)] for i in range(60)]
+        cells = spark.createDataFrame([(p,) for p in points], "_levels array<int>")
+        placed = with_curve(cells.withColumn("want", curve_index(F.col("_levels"), axes, bits)), axes, bits)
+        assert placed.count() == 60 and placed.where("_curve <> want").isEmpty()
