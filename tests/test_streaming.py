@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,15 +10,35 @@ from pyspark.sql import functions as F
 
 from lakeshore.plans.refresh import Warehouse
 from lakeshore.plans.silver import OUTPUT_COLUMNS, SPECS, build_silver
+from lakeshore.schemas import BRONZE_SCHEMAS, BRONZE_TABLES
 from lakeshore.sources.bronze import read_bronze
 from lakeshore.sources.landing import landing_summary
-from lakeshore.streaming.landing import start_landing
+from lakeshore.streaming.landing import start_landing, stream_bronze_landing
 from lakeshore.streaming.silver import SilverUpsert, run_silver_stream, stream_silver
 from lakeshore.streaming.sources import change_stream
 
 from helpers import spark_rows
 
 
+@pytest.fixture(scope="module")
+def folders_dir(spark, tmp_path_factory) -> str:
+    """Made-up raw tables of twelve rows, each a folder of several files; row ``i`` belongs to customer ``i``."""
+    root = tmp_path_factory.mktemp("folders")
+    for table in BRONZE_TABLES:
+        *data, _op, _lsn, _sync, _at = BRONZE_SCHEMAS[table].fields
+        rows = [[str(i) if f.dataType.simpleString() == "string" else 20240100 + i if f.name.endswith("_dt") else i
+                 for f in data] + ["I", i, 70001, dt.datetime(2024, 1, 1, i, tzinfo=dt.timezone.utc)]
+                for i in range(1, 13)]
+        spark.createDataFrame(rows, BRONZE_SCHEMAS[table]).repartition(3).write.parquet(f"{root}/{table}.parquet")
+    return str(root)
+
+
+def test_stream_landing_reads_folders_of_files(spark, folders_dir):
+    landed = stream_bronze_landing(spark, folders_dir).collect()
+    day = dt.date(2024, 1, 1)
+    assert sorted(map(tuple, landed)) == sorted((t, day, 12, 12, 0, 0) for t in BRONZE_TABLES)
+
+
 def _split_by_sync(spark, source_dir, table, folder, pieces=4, newest_first=False):
     """Write the table as several files, one group of syncs each, into ``folder``."""
     df = read_bronze(spark, source_dir, table)
