@@ -14,6 +14,7 @@ from lakeshore.schemas import BRONZE_SCHEMAS, BRONZE_TABLES
 from lakeshore.sources.bronze import read_bronze
 from lakeshore.sources.landing import landing_summary
 from lakeshore.streaming.landing import start_landing, stream_bronze_landing
+from lakeshore.streaming.revenue import stream_revenue_by_country
 from lakeshore.streaming.silver import SilverUpsert, run_silver_stream, stream_silver
 from lakeshore.streaming.sources import change_stream
 
@@ -39,6 +40,11 @@ def test_stream_landing_reads_folders_of_files(spark, folders_dir):
     assert sorted(map(tuple, landed)) == sorted((t, day, 12, 12, 0, 0) for t in BRONZE_TABLES)
 
 
+def test_revenue_stream_reads_folders_of_files(spark, folders_dir):
+    report = stream_revenue_by_country(spark, folders_dir).collect()
+    assert sorted(map(tuple, report)) == [(dt.date(2024, 1, i), str(i), i * i, 1) for i in range(1, 13)]
+
+
 def _split_by_sync(spark, source_dir, table, folder, pieces=4, newest_first=False):
     """Write the table as several files, one group of syncs each, into ``folder``."""
     df = read_bronze(spark, source_dir, table)
