@@ -45,6 +45,17 @@ def test_revenue_stream_reads_folders_of_files(spark, folders_dir):
     assert sorted(map(tuple, report)) == [(dt.date(2024, 1, i), str(i), i * i, 1) for i in range(1, 13)]
 
 
+FOLDER_TABLES = ["silver_customer_info"]
+
+
+@pytest.mark.parametrize("name", FOLDER_TABLES)
+def test_silver_stream_reads_folders_of_files(spark, folders_dir, name):
+    cols = [c for c in OUTPUT_COLUMNS[name] if c != "dwh_create_date"]
+    expected = build_silver(read_bronze(spark, folders_dir, SPECS[name].source), SPECS[name], include_late=True)
+    streamed = spark_rows(stream_silver(spark, folders_dir, name).select(*cols))
+    assert streamed.total() == 12 and streamed == spark_rows(expected.select(*cols))
+
+
 def _split_by_sync(spark, source_dir, table, folder, pieces=4, newest_first=False):
     """Write the table as several files, one group of syncs each, into ``folder``."""
     df = read_bronze(spark, source_dir, table)
