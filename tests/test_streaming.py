@@ -45,10 +45,7 @@ def test_revenue_stream_reads_folders_of_files(spark, folders_dir):
     assert sorted(map(tuple, report)) == [(dt.date(2024, 1, i), str(i), i * i, 1) for i in range(1, 13)]
 
 
-FOLDER_TABLES = ["silver_customer_info", "silver_erp_cust_az12", "silver_erp_loc_a101", "silver_erp_px_cat_g1v2", "silver_product_info"]
-
-
-@pytest.mark.parametrize("name", FOLDER_TABLES)
+@pytest.mark.parametrize("name", SPECS)
 def test_silver_stream_reads_folders_of_files(spark, folders_dir, name):
     cols = [c for c in OUTPUT_COLUMNS[name] if c != "dwh_create_date"]
     expected = build_silver(read_bronze(spark, folders_dir, SPECS[name].source), SPECS[name], include_late=True)
