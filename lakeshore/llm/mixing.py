@@ -104,7 +104,14 @@ def training_order(mixed: DataFrame) -> DataFrame:
     return repeats.repartitionByRange("position").sortWithinPartitions("position")
 
 
+def first_use_order(mixed: DataFrame) -> DataFrame:
+    """One row per document, sorted by the position at which training first takes it; unused ones come last."""
+    first = F.get("positions", F.lit(0)).asc_nulls_last()
+    return mixed.repartitionByRange(first).sortWithinPartitions(first)
+
+
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words of every document the mix takes, and when."""
+    """How many words of every document the mix takes, and when; documents come in the order of their first use."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "source", "text")
-    return mix(docs, curriculum(docs)).select("doc_id", "size", "source_size", "target", "taken", "positions")
+    mixed = mix(docs, curriculum(docs)).select("doc_id", "size", "source_size", "target", "taken", "positions")
+    return first_use_order(mixed)

@@ -51,3 +51,10 @@ def test_mixing_replaces_columns_of_its_own_names(spark):
     want, found = (mixing.mix(d, mixing.curriculum(docs)) for d in (docs, clash))
     assert "other" in found.columns
     assert sorted(found.select(columns).collect()) == sorted(want.select(columns).collect())
+
+
+def test_mixed_documents_come_in_the_order_of_their_first_use(spark, tmp_path):
+    docs = [(i, "word " * (i % 7 + 1), "abc"[i % 3]) for i in range(300)]
+    spark.createDataFrame(docs, "doc_id bigint, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    first = [r.positions[0] if r.positions else 2 for r in mixing.document_mix(spark, str(tmp_path)).collect()]
+    assert len(first) == 300 and 2 in first and first == sorted(first)
