@@ -32,3 +32,14 @@ def test_keys_match_global_row_number(spark, parts):
     exp1 = df.withColumn("k", F.row_number().over(Window.orderBy(
         F.col("id").asc_nulls_first(), *order[:2])).cast("long"))
     assert spark_rows(got1.select(*exp1.columns)) == spark_rows(exp1)
+
+
+def test_numbering_shuffles_the_rows_once(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "-1")
+    try:
+        keyed = surrogate_key(spark.range(100), ["id"], "k", [id_bucket("id", 8)])
+        plan = keyed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(threshold)
+    assert "Exchange" not in plan[plan.index("row_number"):plan.index("SortMergeJoin")]
