@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
-from lakeshore.plans.gold import with_customers
+from lakeshore.plans import analytics
+from lakeshore.plans.gold import Star, with_customers
+from lakeshore.plans.silver import SPECS, build_silver
+from lakeshore.schemas import BRONZE_SCHEMAS
 
 
 def test_a_house_account_meets_its_row_in_several_tasks(spark):
@@ -21,3 +27,21 @@ def test_a_house_account_meets_its_row_in_several_tasks(spark):
         spark.conf.set(merge, "true")
     assert len(rows) == 1000 and sum(r.name == "x" for r in rows) == 990 and sum(r.name is None for r in rows) == 10
     assert len({r.task for r in rows if r.name == "x"}) > 1
+
+
+REPORTS = {
+    "order lines": lambda spark, star: star.order_lines(),
+}
+
+
+@pytest.mark.parametrize("report", REPORTS.values(), ids=REPORTS)
+def test_lines_are_not_dealt_out_by_customer_alone(spark, report):
+    none = spark.sparkContext.emptyRDD()
+    silver = {n: build_silver(spark.createDataFrame(none, BRONZE_SCHEMAS[s.source]), s) for n, s in SPECS.items()}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = report(spark, Star(silver))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(sales_cst_id" in plan
+    assert not re.search(r"hashpartitioning\(sales_cst_id#\w+, \d+\)", plan)
