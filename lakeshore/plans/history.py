@@ -239,15 +239,24 @@ def rank_at_run(spark: SparkSession, versions: DataFrame, customers: DataFrame,
             .drop("_block", "_off", "_members"))
 
 
+def source_states(spark: SparkSession, source_dir: str, name: str,
+                  schedule: RunSchedule = DEFAULT_SCHEDULE, today: dt.date = TODAY) -> DataFrame:
+    """:func:`run_states` of the silver table ``name`` over the raw change tables."""
+    return run_states(read_bronze(spark, source_dir, SPECS[name].source), SPECS[name], schedule, today)
+
+
 def backfill_snapshot(spark: SparkSession, source_dir: str,
-                      schedule: RunSchedule = DEFAULT_SCHEDULE, today: dt.date = TODAY
-                      ) -> DataFrame:
-    """The customer history every run of ``schedule`` would have stored."""
+                      schedule: RunSchedule = DEFAULT_SCHEDULE, today: dt.date = TODAY,
+                      customers: DataFrame | None = None) -> DataFrame:
+    """The customer history every run of ``schedule`` would have stored.
+
+    The states of ``silver_customer_info`` are read three times. A job that stores
+    tables anyway can store them first and pass them as ``customers``.
+    """
     def states(name: str) -> DataFrame:
-        spec = SPECS[name]
-        return run_states(read_bronze(spark, source_dir, spec.source), spec, schedule, today)
+        return source_states(spark, source_dir, name, schedule, today)
 
-    customers = states("silver_customer_info")
+    customers = states("silver_customer_info") if customers is None else customers
     pieces = located(customers.where(F.col("cst_id").isNotNull()), states("silver_erp_loc_a101"))
     versions = merged_versions(pieces, ["cst_key", "cst_firstname", "cst_lastname",
                                         "cst_marital_status", "cst_gender", "cst_create_date",

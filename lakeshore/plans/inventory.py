@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators.changes import SYNC, differences
 from lakeshore.plans.gold import dim_customers, dim_products, fact_orders
-from lakeshore.plans.history import backfill_snapshot
+from lakeshore.plans.history import backfill_snapshot, source_states
 from lakeshore.plans.refresh import (Warehouse, land_run, load_silver, run_steps, table_counts,
                                      together)
 from lakeshore.plans.silver import OUTPUT_COLUMNS, SPECS, build_silver
@@ -84,7 +84,9 @@ def publish_all(wh: Warehouse, source_dir: str) -> None:
     dp = wh.publish("gold", "dim_products", dim_products(
         silver["silver_product_info"], silver["silver_erp_px_cat_g1v2"]), run)
     wh.publish("gold", "fact_orders", fact_orders(silver["silver_sales_info"], dc, dp), run)
-    wh.publish("gold", SNAPSHOT_TABLE, backfill_snapshot(wh.spark, source_dir, wh.schedule), run)
+    states = stage(wh.spark, source_states(wh.spark, source_dir, "silver_customer_info", wh.schedule),
+                   "customer-states")
+    wh.publish("gold", SNAPSHOT_TABLE, backfill_snapshot(wh.spark, source_dir, wh.schedule, customers=states), run)
 
 
 def inventory(wh: Warehouse) -> DataFrame:

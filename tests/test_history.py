@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from lakeshore.plans import history as H
+from lakeshore.plans import inventory
 from lakeshore.plans.gold import dim_customers
 from lakeshore.plans.schedule import DEFAULT_SCHEDULE
 from lakeshore.plans.silver import SPECS, build_silver
@@ -135,3 +136,16 @@ def test_history_reports_follow_snapshot(spark, sf_mid, backfill):
     got_latest = [(r.customer_id, r.valid_from.replace(tzinfo=None))
                   for r in H.snapshot_latest_versions(spark, sf_mid).collect()]
     assert sorted(got_latest) == sorted((r["customer_id"], r["valid_from"]) for r in latest)
+
+
+def test_publishing_works_out_customer_states_once(spark, sf_small, monkeypatch):
+    plans, backfill = [], inventory.backfill_snapshot
+
+    def planned(*args, **named):
+        history = backfill(*args, **named)
+        plans.append(history._jdf.queryExecution().executedPlan().toString())
+        return history
+
+    monkeypatch.setattr(inventory, "backfill_snapshot", planned)
+    inventory.publish_all(inventory.new_warehouse(spark, "catalog"), sf_small)
+    assert "customer_info.parquet" not in plans[0] and "erp_loc_a101.parquet" in plans[0]

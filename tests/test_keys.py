@@ -43,3 +43,15 @@ def test_numbering_shuffles_the_rows_once(spark):
     finally:
         spark.conf.unset(threshold)
     assert "Exchange" not in plan[plan.index("row_number"):plan.index("SortMergeJoin")]
+
+
+def test_shuffled_rows_hold_no_bucket(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "-1")
+    try:
+        keyed = surrogate_key(spark.range(100), ["id"], "k", [id_bucket("id", 8)])
+        plan = keyed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(threshold)
+    rows = plan[plan.index("SortMergeJoin"):]
+    assert "_bk" not in rows[rows.index("Exchange"):rows.index("Range")].split("\n", 1)[1]
