@@ -53,6 +53,8 @@ GOLD = ("dim_customers", "dim_products", "fact_orders")
 KEYS = {name: tuple(spec.keys) for name, spec in SPECS.items()} | {
     SNAPSHOT_TABLE: ("customer_id", "valid_from"),
     LIVE_REVENUE_TABLE: ("sales_order_date", "customer_country")}
+#: Tables that grow with the orders, and so are stored in buckets of their keys.
+LARGE = ("silver_sales_info",)
 #: Loads after which the changes are folded into a new full copy.
 FOLD_AFTER = 30
 
@@ -162,10 +164,11 @@ class Warehouse:
         """Write a new version of a table and point the catalog at it."""
         stamp = time.time_ns() // 1000
         path = f"{self.root}/{layer}/{table}/v{stamp:017d}-r{run:05d}-{uuid.uuid4().hex[:8]}"
-        write_version(df, path)
         if table in KEYS:
-            self._show(layer, table, KeyedTable(self.spark, path, KEYS[table]))
+            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if table in LARGE else 0
+            self._show(layer, table, KeyedTable.create(df, path, KEYS[table], buckets))
         else:
+            write_version(df, path)
             register_external(self.spark, self.qualified(layer, table), path)
         return self.read(layer, table)
 
@@ -191,7 +194,8 @@ class Warehouse:
             for table in subfolders(self.spark, f"{self.root}/{layer}") if tables is None else tables:
                 versions = complete_versions(self.spark, f"{self.root}/{layer}/{table}")
                 for old in versions[:max(0, len(versions) - keep)]:
-                    remove_version(self.spark, old)
+                    if remove_version(self.spark, old) and table in KEYS:
+                        KeyedTable(self.spark, old, KEYS[table]).forget()
 
     def fold(self, layer: str, table: str, run: int) -> None:
         """Write a new full copy of a keyed table once many loads have changed it."""
@@ -390,7 +394,8 @@ def load_silver(wh: Warehouse, name: str, run: int, state: dict,
         return False
     # Written first, so that its size is known when it meets the table.
     outcome = stage(wh.spark, batch_outcome(cleaned_rows(rows, spec, today), spec), f"batch-{name}")
-    before = wh.keyed[name].before(upto).read()
+    stored = wh.keyed[name].before(upto)
+    before = stored.matching(outcome) if stored.buckets else stored.read()
     wh.change("silver", name, batch_changes(before, outcome, spec, F.lit(wh.schedule.run_ts_value(run))), upto)
     wh.fold("silver", name, run)
     state[name] = (max(hwm, _utc(agg["h"])) if agg["h"] else hwm, agg["s"])

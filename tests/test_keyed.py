@@ -38,6 +38,27 @@ def test_newest_change_of_each_key_counts(spark, tmp_path):
     assert KeyedTable.newest(spark, str(tmp_path / "t"), ["id"]) == table
 
 
+def test_changes_meet_a_table_in_buckets_without_shuffling_it(spark, tmp_path):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = [("a", "x", 1), ("a", None, 2), (None, "x", 3), ("b", "y", 4), ("c", "z", 5)]
+        schema, folder = "k string, l string, v int", str(tmp_path / "t")
+        table = KeyedTable.create(spark.createDataFrame(rows, schema), f"{folder}/v1", ["k", "l"], buckets=3)
+        changes = [("a", "x", 10, "changed"), ("a", None, 2, "removed"), ("d", None, 6, "added"), ("b", "y", 4, "removed")]
+        table = table.write(spark.createDataFrame(changes, f"{schema}, _change string"), 7)
+        want = [("a", "x", 10), (None, "x", 3), ("c", "z", 5), ("d", None, 6)]
+        assert spark_rows(table.read()) == spark_rows(spark.createDataFrame(want, schema))
+        batch = spark.createDataFrame([("a", "x"), ("b", "y"), ("d", None), (None, "x")], "k string, l string")
+        found = [("a", "x", 10), (None, "x", 3), ("d", None, 6)]
+        assert spark_rows(table.matching(batch)) == spark_rows(spark.createDataFrame(found, schema))
+        assert table == KeyedTable.newest(spark, folder, ["k", "l"]) and table.buckets == 3
+        plan = spark.sql(table.sql(whole=True))._jdf.queryExecution().executedPlan().toString()
+        assert "Join" in plan and "Exchange" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 @pytest.mark.parametrize("name", ["silver_sales_info", "silver_product_info", "silver_customer_info"])
 def test_a_load_touches_no_earlier_file(spark, sf_mid, tmp_path, name):
     """The table equals a build from all rows, also after reopening, repeating a load and folding."""
@@ -51,6 +72,7 @@ def test_a_load_touches_no_earlier_file(spark, sf_mid, tmp_path, name):
         size = wh.read("silver", name).count() if run else 0
         land_run(wh, sf_mid, run, [spec.source])
         load_silver(wh, name, run, state)
+        assert bool(wh.keyed[name].buckets) == (name == "silver_sales_info")
         after = _files(spark, folder)
         assert before.items() <= after.items()
         new = after.keys() - before.keys()
