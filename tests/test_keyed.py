@@ -7,6 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from lakeshore.operators.changes import differences
 from lakeshore.plans import inventory
 from lakeshore.plans.refresh import Warehouse, land_run, load_silver
 from lakeshore.plans.silver import OUTPUT_COLUMNS, SPECS, build_silver
@@ -59,6 +60,24 @@ def test_changes_meet_a_table_in_buckets_without_shuffling_it(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_two_versions_in_buckets_are_compared_without_shuffling_them(spark, tmp_path):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        old = [("a", "x", 1), ("a", None, 2), (None, "x", 3), ("b", "y", 4), ("c", "z", None), (None, None, 6)]
+        new = [("a", "x", 1), ("a", None, 7), (None, "y", 3), ("b", "y", 5), ("d", "z", 8), (None, None, 6)]
+        versions = [KeyedTable.create(spark.createDataFrame(rows, "k string, l string, v int"), f"{tmp_path}/v{i}",
+                                      ["k", "l"], buckets=3).read() for i, rows in enumerate((old, new))]
+        found = differences(*versions, ["k", "l"])
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1  # of the rows with a NULL key
+        assert set(map(tuple, found.collect())) == {
+            ("a", None, "changed"), (None, "x", "removed"), (None, "y", "added"), ("b", "y", "changed"),
+            ("c", "z", "removed"), ("d", "z", "added")}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 @pytest.mark.parametrize("name", ["silver_sales_info", "silver_product_info", "silver_customer_info"])
 def test_a_load_touches_no_earlier_file(spark, sf_mid, tmp_path, name):
     """The table equals a build from all rows, also after reopening, repeating a load and folding."""
