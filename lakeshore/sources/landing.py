@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 
 from lakeshore.schemas import BRONZE_SCHEMAS
 from lakeshore.session import prepare
-from lakeshore.sources.tables import (REGISTERED, drop_registered, ensure_database, list_files,
-                                      qualify_path, table_location, write_parquet)
+from lakeshore.sources.tables import (COMPRESSION, REGISTERED, drop_registered, ensure_database,
+                                      list_files, qualify_path, table_location, write_parquet)
 
 
 PARTITIONS = ["extracted_date", "_sync_id"]
@@ -30,7 +30,7 @@ def land_changes(changes: DataFrame, path: str) -> None:
     """Land change rows of one or more syncs in the bronze folder at ``path``."""
     prepare(changes.sparkSession)
     (stamp_extraction_date(changes).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+     .option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
      .partitionBy(*PARTITIONS).parquet(path))
 
 

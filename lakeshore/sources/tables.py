@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from lakeshore.session import fresh_dir, prepare
 
 SUCCESS = "_SUCCESS"
+#: Stored tables are written and read again many times over, so they are packed more tightly than by default.
+COMPRESSION = "zstd"
 #: Table property of every catalog entry that this library may move or remove.
 REGISTERED = "lakeshore.registered"
 
@@ -73,7 +75,7 @@ def register_view(spark: SparkSession, name: str, query: str) -> None:
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).option("compression", COMPRESSION)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
